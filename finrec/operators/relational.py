@@ -125,8 +125,9 @@ def mark_smallest(
     many rows of it are needed. Only rows of that one boundary bucket are
     ranked, so no window ever holds a whole group.
     """
-    n_buckets = 1 << bucket_bits
-    bucketed = df.withColumn("_bucket", F.shiftrightunsigned(F.col(key_col), 64 - bucket_bits))
+    # Arithmetic shift keeps the buckets in the signed order of the key.
+    past_last = 1 << (bucket_bits - 1)
+    bucketed = df.withColumn("_bucket", F.shiftright(F.col(key_col), 64 - bucket_bits))
     hist = bucketed.groupBy(*group_cols, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.first(quota_col).alias("_quota")
     )
@@ -139,7 +140,7 @@ def mark_smallest(
         .select(*group_cols, F.col("_b._bucket").alias("_cut"), F.col("_b._need").alias("_need"))
     )
     joined = bucketed.join(boundary, list(group_cols), "left").withColumn(
-        "_cut", F.coalesce(F.col("_cut"), F.lit(n_buckets))
+        "_cut", F.coalesce(F.col("_cut"), F.lit(past_last))
     )
     edge = joined.where(F.col("_bucket") == F.col("_cut"))
     w_edge = Window.partitionBy(*group_cols).orderBy(key_col, tie_col)

@@ -45,10 +45,17 @@ def customer_master_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_pair(spark, base_dir, "customer_master_validated", clean, quarantine)
 
 
+# Open-date value the account system writes for "unknown"; it parses as a
+# calendar date but is not one.
+OPEN_DATE_PLACEHOLDERS = ["11110101"]
+
+
 def bank_account_rows(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) bank accounts: one row per account with its open date."""
     known = valid_customer("customer_id")
-    clean = accounts.where(known).dropDuplicates(["account_id"]).withColumn("opened_day", real_date("opened_on"))
+    opened = F.col("opened_on")
+    opened_day = F.when(~opened.isin(*OPEN_DATE_PLACEHOLDERS), real_date(opened))
+    clean = accounts.where(known).dropDuplicates(["account_id"]).withColumn("opened_day", opened_day)
     return clean, accounts.where(~known | F.col("customer_id").isNull())
 
 
@@ -134,7 +141,7 @@ FROM customers WHERE customer_id <> '-'
 """
 
 BANK_ACCOUNTS_CLEAN_SQL = f"""
-SELECT DISTINCT *, {_REAL.format(x="opened_on")} AS opened_day FROM bank_accounts
+SELECT DISTINCT *, CASE WHEN opened_on <> '11110101' THEN {_REAL.format(x="opened_on")} END AS opened_day FROM bank_accounts
 WHERE customer_id IS NOT NULL AND customer_id <> '-'
 """
 
