@@ -321,8 +321,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
+    # Nulls are written as \N so that an empty name ("") reads back as an
+    # empty string rather than as null.
+    "nullValue": "\\N",
     "encoding": "UTF-8",
 }
 
