@@ -103,6 +103,14 @@ def write_snapshot(df: DataFrame, root: str, base_date: str) -> None:
     out.write.mode("overwrite").parquet(partition_path(root, base_date))
 
 
+def append_rows(df: DataFrame, root: str, partition_cols: list[str] | None = None) -> None:
+    """Bulk-append rows to a Parquet result table (no rows are replaced)."""
+    writer = df.write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(root)
+
+
 def read_snapshot(
     spark: SparkSession, root: str, base_date: str, schema: T.StructType, columns: list[str]
 ) -> DataFrame:
