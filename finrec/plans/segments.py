@@ -52,21 +52,29 @@ def feature_table(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF
     return read_features(spark, base_dir, run_ts, root)
 
 
-def scale_features(features: DataFrame) -> DataFrame:
-    """customer_id plus the 21 features rescaled to [0, 1]; a constant column becomes 0."""
+def scaling_expressions(features: DataFrame) -> dict[str, F.Column]:
+    """Expressions rescaling each feature to [0, 1] with one pass of column statistics.
+
+    A constant column becomes 0.
+    """
     stats = features.agg(
         *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in FEATURE_COLUMNS],
         *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in FEATURE_COLUMNS],
     ).first()
-    cols = []
+    out = {}
     for c in FEATURE_COLUMNS:
         lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
-        x = F.col(c).cast("double")
         if lo is None or hi is None or hi == lo:
-            cols.append(F.lit(0.0).alias(c))
+            out[c] = F.lit(0.0)
         else:
-            cols.append(((x - F.lit(lo)) / F.lit(hi - lo)).alias(c))
-    return features.select("customer_id", *cols)
+            out[c] = (F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)
+    return out
+
+
+def scale_features(features: DataFrame) -> DataFrame:
+    """customer_id plus the 21 features rescaled to [0, 1]; a constant column becomes 0."""
+    exprs = scaling_expressions(features)
+    return features.select("customer_id", *[exprs[c].alias(c) for c in FEATURE_COLUMNS])
 
 
 def minmax_scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,13 +82,18 @@ def minmax_scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return scale_features(feature_table(spark, base_dir))
 
 
-def _nearest(centres: list[list[float]]) -> F.Column:
-    """struct(d, segment) of the nearest centre; ties go to the lowest segment id."""
+def _nearest(centres: list[list[float]], coords: dict[str, F.Column] | None = None) -> F.Column:
+    """struct(d, segment) of the nearest centre; ties go to the lowest segment id.
+
+    ``coords`` gives the scaled coordinate expressions (default: the columns
+    of the same names).
+    """
     candidates = []
     for j, centre in enumerate(centres):
         sq = None
         for c, v in zip(FEATURE_COLUMNS, centre):
-            term = (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
+            x = coords[c] if coords else F.col(c)
+            term = (x - F.lit(float(v))) * (x - F.lit(float(v)))
             sq = term if sq is None else sq + term
         candidates.append(F.struct(F.sqrt(sq).alias("d"), F.lit(j).alias("s")))
     return F.array_min(F.array(*candidates))
@@ -124,12 +137,19 @@ def fit_centres(
     try:
         for _ in range(refine_steps):
             means = _means(scaled, centres)
+            empty = [j for j in range(len(centres)) if j not in means]
+            if empty:
+                # Re-seed an emptied segment at the point farthest from its
+                # centre, then keep iterating.
+                far = assign(scaled, centres).orderBy(F.col("distance").desc(), "customer_id").first()
+                point = scaled.where(F.col("customer_id") == far["customer_id"]).first()
+                centres[empty[0]] = [float(point[c]) for c in FEATURE_COLUMNS]
+                continue
             moved = 0.0
             for j in range(len(centres)):
-                if j in means:
-                    new = means[j][1]
-                    moved = max(moved, max(abs(a - b) for a, b in zip(new, centres[j])))
-                    centres[j] = new
+                new = means[j][1]
+                moved = max(moved, max(abs(a - b) for a, b in zip(new, centres[j])))
+                centres[j] = new
             if moved < 1e-12:
                 break
     finally:
@@ -152,9 +172,13 @@ def kmeans_segments(spark: SparkSession, base_dir: str, k: int = KMEANS_K, seed:
 
 
 def assigned_features(features: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest-centre segment and distance with the unscaled features."""
-    return assign(scale_features(features), centres).join(features, "customer_id").select(
-        "customer_id", "segment", "distance", *FEATURE_COLUMNS
+    """Nearest-centre segment and distance with the unscaled features, in one pass (no join)."""
+    nearest = _nearest(centres, scaling_expressions(features))
+    return features.select("customer_id", nearest.alias("_n"), *FEATURE_COLUMNS).select(
+        "customer_id",
+        F.col("_n.s").cast("int").alias("segment"),
+        F.col("_n.d").alias("distance"),
+        *FEATURE_COLUMNS,
     )
 
 
