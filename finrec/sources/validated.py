@@ -127,6 +127,38 @@ def empty_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+# Tables whose rows name a customer of the customer master.
+CUSTOMER_TABLES = ["bank_accounts", "cards", "card_ledger", "policies", "funds", "pensions", "app_log", "group_membership"]
+
+
+def orphan_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer-keyed table: rows with a known-looking customer id, and how many
+    of those rows and distinct ids are missing from the customer master.
+
+    Rows are first counted per customer (partial aggregation absorbs a very
+    busy customer), so the anti-join against the master moves one row per id.
+    """
+    src = Sources(spark, base_dir)
+    master = src.customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    out = None
+    for name in CUSTOMER_TABLES:
+        per_id = (
+            getattr(src, name)
+            .where(valid_customer("customer_id"))
+            .groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
+        orphan = F.col("_known").isNull()
+        part = per_id.join(master, "customer_id", "left").agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_customers"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Reference statements (DuckDB dialect).
 _REAL = "CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN try_strptime({x}, '%Y%m%d')::DATE END"
 
@@ -159,3 +191,11 @@ EMPTY_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     for table, schema in SCHEMAS.items()
     for field in schema.fields
 )
+
+ORPHAN_CUSTOMER_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customers)) AS orphan_rows, "
+    f"count(DISTINCT customer_id) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customers)) AS orphan_customers "
+    f"FROM {t} WHERE customer_id IS NOT NULL AND customer_id <> '-'"
+    for t in CUSTOMER_TABLES
+)

@@ -39,3 +39,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
     assert first == second and len(first) > 0
     fresh = sorted(aggregates.card_total_stream(spark, sf0001, str(tmp_path / "cp2"), str(tmp_path / "out2")).collect())
     assert fresh == first
+
+
+def test_orphan_customer_ids_match_reference(spark, duck, sf001):
+    from helpers import assert_same_rows
+
+    assert_same_rows(validated.orphan_customer_ids(spark, sf001), duck, validated.ORPHAN_CUSTOMER_IDS_SQL)
