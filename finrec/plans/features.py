@@ -467,7 +467,7 @@ def read_features(spark: SparkSession, base_dir: str, run_ts: str = DEFAULT_RUN_
     return read_snapshot(spark, root, base_date, FEATURE_SCHEMA, ["customer_id", *FEATURE_COLUMNS])
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- DuckDB statements for checks
 
 _REAL_DATE_SQL = "(regexp_full_match({x}, '[0-9]{{8}}') AND try_strptime({x}, '%Y%m%d') IS NOT NULL)"
 

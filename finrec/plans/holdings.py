@@ -136,7 +136,7 @@ def _rules(min_support: Mapping[str, int] | None, excludes: Mapping[str, str | N
     return thresholds, words
 
 
-def _judge(support: DataFrame, thresholds: Mapping[str, int], words: Mapping[str, str | None]) -> DataFrame:
+def _flag_products(support: DataFrame, thresholds: Mapping[str, int], words: Mapping[str, str | None]) -> DataFrame:
     """Adds ``excluded`` and ``kept`` to per-product support rows."""
     g = F.col("product_group")
     excluded = F.lit(False)
@@ -161,7 +161,7 @@ def holdings_for_groups(
     wanted = set(groups or [g.group for g in CF_GROUPS])
     thresholds, words = _rules(min_support, excludes)
     rows, units = _selection(src, wanted)
-    kept = _judge(_support(rows, units), thresholds, words).where("kept").select("product_group", "product_name")
+    kept = _flag_products(_support(rows, units), thresholds, words).where("kept").select("product_group", "product_name")
     return _keep_known(src, _counts(rows, units), kept).select(*HOLDING_COLUMNS)
 
 
@@ -188,7 +188,7 @@ def product_support_counts(
     src = Sources(spark, base_dir)
     thresholds, words = _rules(min_support, excludes)
     rows, units = _selection(src, {g.group for g in CF_GROUPS})
-    return _judge(_support(rows, units), thresholds, words).select(
+    return _flag_products(_support(rows, units), thresholds, words).select(
         "product_group", "product_name", "support", "excluded", "kept"
     )
 
@@ -214,7 +214,7 @@ def approx_product_support(spark: SparkSession, base_dir: str, relative_sd: floa
 
 
 def _single_group(src: Sources, group: str, rows: DataFrame | None, units: DataFrame | None, min_support: int, exclude: str | None) -> DataFrame:
-    kept = _judge(_support(rows, units), {group: min_support}, {group: exclude}).where("kept")
+    kept = _flag_products(_support(rows, units), {group: min_support}, {group: exclude}).where("kept")
     kept = kept.select("product_group", "product_name")
     return _keep_known(src, _counts(rows, units), kept).select("customer_id", "institution_id", "product_name", "count")
 
@@ -363,7 +363,7 @@ _GROUP_RULES_SQL = """
         ('CAD', 800, NULL), ('INSU', 500, NULL), ('FUND', 50, NULL)) AS r(product_group, min_support, excl)
 """
 
-# Reference statement of product support per group (DuckDB dialect).
+# DuckDB statement of product support per group (DuckDB dialect).
 PRODUCT_SUPPORT_SQL = f"""
 WITH sel AS ({_GROUP_SELECTION_SQL}),
 rules AS ({_GROUP_RULES_SQL}),
@@ -380,7 +380,7 @@ SELECT s.product_group, s.product_name, s.support,
 FROM support s JOIN rules r USING (product_group)
 """
 
-# Reference statement of unified holdings (DuckDB dialect).
+# DuckDB statement of unified holdings (DuckDB dialect).
 UNIFIED_HOLDINGS_SQL = f"""
 WITH sel AS ({_GROUP_SELECTION_SQL}),
 support AS ({PRODUCT_SUPPORT_SQL}),
@@ -396,7 +396,7 @@ FROM valid v JOIN support s ON s.product_group = v.product_group AND s.product_n
 GROUP BY v.customer_id, v.institution_id, v.product_name, v.product_group
 """
 
-# Reference statement of active customers (DuckDB dialect).
+# DuckDB statement of active customers (DuckDB dialect).
 ACTIVE_CUSTOMERS_SQL = f"""
 WITH h AS ({UNIFIED_HOLDINGS_SQL})
 SELECT customer_id, count(*) AS n_rows, count(DISTINCT product_name) AS n_products
@@ -408,7 +408,7 @@ SELECT * FROM ({UNIFIED_HOLDINGS_SQL}) h
 WHERE customer_id IN (SELECT customer_id FROM ({UNIFIED_HOLDINGS_SQL}) x GROUP BY customer_id HAVING count(*) >= 3)
 """
 
-# Reference statement of the dense-index numbering (DuckDB dialect).
+# DuckDB statement of the dense-index numbering (DuckDB dialect).
 HOLDINGS_DENSE_INDEX_SQL = f"""
 WITH h AS ({ACTIVE_HOLDINGS_SQL}),
 c AS (SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) - 1 AS BIGINT) AS customer_index FROM (SELECT DISTINCT customer_id FROM h)),
@@ -417,7 +417,7 @@ SELECT h.customer_id, h.institution_id, h.product_name, h.product_group, h.count
 FROM h JOIN c USING (customer_id) JOIN p USING (product_name)
 """
 
-# Reference statement of the per-group pivot (DuckDB dialect).
+# DuckDB statement of the per-group pivot (DuckDB dialect).
 CUSTOMER_GROUP_PIVOT_SQL = f"""
 WITH h AS ({ACTIVE_HOLDINGS_SQL})
 SELECT customer_id,
@@ -449,7 +449,7 @@ GROUP BY customer_id, institution_id, product_name
 """
 
 
-# Reference statements of the single-group holdings with their default parameters (DuckDB dialect).
+# DuckDB statements of the single-group holdings with their default parameters.
 DEPOSIT_HOLDINGS_SQL = _single_group_sql(
     "SELECT customer_id, institution_id, product_name FROM bank_accounts WHERE account_code = 1001 AND product_name IS NOT NULL",
     200,

@@ -35,7 +35,7 @@ from finrec.plans.popularity import qualifying_rows
 from finrec.sources.storage import read_snapshot, snapshot_complete, table_root, write_snapshot
 from finrec.sources.tables import Sources
 
-# Fixed reference centres: k points evenly spaced on the diagonal of the unit
+# Fixed grid centres: k points evenly spaced on the diagonal of the unit
 # cube of scaled features (segment j sits at j / (k - 1) on every axis).
 DEFAULT_CENTRES = [[j / (KMEANS_K - 1)] * len(FEATURE_COLUMNS) for j in range(KMEANS_K)]
 
@@ -183,7 +183,7 @@ def assigned_features(features: DataFrame, centres: list[list[float]]) -> DataFr
 
 
 def assign_segments(spark: SparkSession, base_dir: str, centres: list[list[float]] | None = None) -> DataFrame:
-    """Nearest of the given centres (default: the diagonal reference centres) for every customer."""
+    """Nearest of the given centres (default: the diagonal grid centres) for every customer."""
     return assigned_features(feature_table(spark, base_dir), centres or DEFAULT_CENTRES)
 
 
@@ -333,7 +333,7 @@ def customer_segment_tags_daily(
     return read_snapshot(spark, root, base_date, TAG_SCHEMA, TAG_COLUMNS)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- DuckDB statements for checks
 
 MINMAX_SCALED_FEATURES_SQL = (
     f"WITH f AS ({CUSTOMER_FEATURES_SQL}) SELECT customer_id, "

@@ -159,7 +159,7 @@ def orphan_customer_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-# Reference statements (DuckDB dialect).
+# DuckDB statements, for independent checks.
 _REAL = "CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN try_strptime({x}, '%Y%m%d')::DATE END"
 
 CUSTOMER_MASTER_VALIDATION_SQL = f"""

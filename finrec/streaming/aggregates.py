@@ -7,7 +7,7 @@ current result table from the complete aggregate. Because progress and state
 live in the checkpoint, a restart resumes where the last committed batch
 ended: no row is lost or counted twice.
 
-There is no watermark: the aggregates are not windowed and the contracts
+There is no watermark: the aggregates are not windowed and the jobs
 count rows however late they arrive, so state is the aggregate itself (one
 entry per customer, plus one per distinct (customer, session) for the
 session buckets).
@@ -158,7 +158,7 @@ def card_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return card_total_stream(spark, base_dir)
 
 
-# Reference statements of the final results (DuckDB dialect).
+# DuckDB statement of the final results, for independent checks.
 CARD_TOTALS_SQL = """
 SELECT customer_id,
     CAST(abs(coalesce(sum(CASE WHEN entry_type = 'SPEND' THEN amount END), 0)) AS BIGINT) AS cad_aset,

@@ -1,4 +1,4 @@
-"""Feature blocks: hand-sized cases and agreement with reference SQL."""
+"""Feature blocks: hand-sized cases and agreement with DuckDB statements."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ from helpers import assert_same_rows
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, duck, sf001, query, sql):
+def test_matches_duckdb_statement(spark, duck, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck, sql)
 
 

@@ -41,7 +41,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
     assert fresh == first
 
 
-def test_orphan_customer_ids_match_reference(spark, duck, sf001):
+def test_orphan_customer_ids_match_duckdb_statement(spark, duck, sf001):
     from helpers import assert_same_rows
 
     assert_same_rows(validated.orphan_customer_ids(spark, sf001), duck, validated.ORPHAN_CUSTOMER_IDS_SQL)
