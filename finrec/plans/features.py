@@ -416,17 +416,71 @@ def app_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature table
 
 
+def bank_summary_block(accounts: DataFrame) -> DataFrame:
+    """Deposit, loan and FX-count features from one scan and one aggregate of the ledger.
+
+    Same values as ``deposit_block``, ``loan_block`` and the count of
+    ``fx_block`` wherever a customer has the corresponding rows; a customer
+    without them gets nulls here, which the feature table turns into 0.
+    """
+    code = F.col("account_code")
+    deposit = code.isin(1001, 1002, 1003)
+    principal = F.when((code > 3000) & F.col("loan_value").isNotNull(), F.col("loan_value").cast("long"))
+    return (
+        accounts.where(valid_customer("customer_id"))
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(deposit).alias("su_cnt"),
+            F.abs(F.coalesce(F.sum(F.when(deposit, F.col("amount"))), F.lit(0))).cast("long").alias("su_aset"),
+            F.max(principal).alias("max_loan"),
+            F.avg(principal).cast("double").alias("avg_loan"),
+            F.coalesce(F.sum(F.when((code >= 3000) & (code < 4000), F.col("amount"))), F.lit(0)).cast("long").alias("prepay_aset"),
+            F.count_if(F.col("is_fx") == "Y").alias("fract_cnt"),
+        )
+    )
+
+
+def fx_value_block(accounts: DataFrame, balances: DataFrame, rates: DataFrame) -> DataFrame:
+    """fract_aset of customers with FX accounts (the value part of ``fx_block``)."""
+    return fx_block(accounts, balances, rates).select("customer_id", "fract_aset")
+
+
+def card_summary_block(cards: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Card count, net spend and card-loan total from one aggregate over cards and ledger rows."""
+    card_rows = cards.where(valid_customer("customer_id")).select(
+        "customer_id", F.lit(1).alias("_card"), F.lit(None).cast("long").alias("_spend"), F.lit(None).cast("long").alias("_loan")
+    )
+    kind = F.col("entry_type")
+    ledger_rows = ledger.where(valid_customer("customer_id") & kind.isin("SPEND", "SHORT_LOAN", "LONG_LOAN")).select(
+        "customer_id",
+        F.lit(0).alias("_card"),
+        F.when(kind == "SPEND", F.col("amount")).alias("_spend"),
+        F.when(kind != "SPEND", F.col("amount")).alias("_loan"),
+    )
+    return (
+        card_rows.unionByName(ledger_rows)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("_card").cast("long").alias("cad_cnt"),
+            F.abs(_zero_sum("_spend")).cast("long").alias("cad_aset"),
+            _zero_sum("_loan").alias("cad_loan"),
+        )
+    )
+
+
 def build_features(src: Sources, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The 21-feature table: every block left-joined onto customers with a region."""
+    """The 21-feature table: every block left-joined onto customers with a region.
+
+    Blocks over the same source share one aggregate (bank ledger, card
+    tables), so each source is scanned and shuffled once.
+    """
     blocks = [
-        deposit_block(src.bank_accounts),
+        bank_summary_block(src.bank_accounts),
+        fx_value_block(src.bank_accounts, src.fx_balances, src.fx_rates),
         pension_block(src.pensions),
         insurance_block(src.policies),
         fund_block(src.funds),
-        fx_block(src.bank_accounts, src.fx_balances, src.fx_rates),
-        loan_block(src.bank_accounts),
-        card_loan_block(src.card_ledger),
-        card_block(src.cards, src.card_ledger),
+        card_summary_block(src.cards, src.card_ledger),
         app_block(src.app_log, src.app_pages),
     ]
     table = demographics(src.customers, as_of)
