@@ -103,6 +103,26 @@ def _support(rows: DataFrame | None, units: DataFrame | None) -> DataFrame:
     return _union(parts)
 
 
+def _support_from_counts(counts: DataFrame, units: DataFrame | None) -> DataFrame:
+    """Per-product support of the kept-product test, from the holding counts.
+
+    For row-counted groups the support (rows with a known-looking customer)
+    is the sum of the per-(customer, institution) counts, so the raw rows are
+    not shuffled a second time. Distinct policies cannot be summed, so the
+    insurance support is still counted on policy ids.
+    """
+    keys = ["product_group", "product_name"]
+    row_part = counts.where(~F.col("product_group").isin(*sorted(UNIT_GROUPS))).groupBy(*keys).agg(
+        F.sum("count").cast("long").alias("support")
+    )
+    if units is None:
+        return row_part
+    unit_part = units.where(valid_customer("customer_id")).groupBy(*keys).agg(
+        F.count_distinct("unit_id").cast("long").alias("support")
+    )
+    return row_part.unionByName(unit_part)
+
+
 def _counts(rows: DataFrame | None, units: DataFrame | None) -> DataFrame:
     keys = ["customer_id", "institution_id", "product_name", "product_group"]
     parts = []
@@ -161,8 +181,9 @@ def holdings_for_groups(
     wanted = set(groups or [g.group for g in CF_GROUPS])
     thresholds, words = _rules(min_support, excludes)
     rows, units = _selection(src, wanted)
-    kept = _flag_products(_support(rows, units), thresholds, words).where("kept").select("product_group", "product_name")
-    return _keep_known(src, _counts(rows, units), kept).select(*HOLDING_COLUMNS)
+    counts = _counts(rows, units)
+    kept = _flag_products(_support_from_counts(counts, units), thresholds, words).where("kept")
+    return _keep_known(src, counts, kept.select("product_group", "product_name")).select(*HOLDING_COLUMNS)
 
 
 def unified_holdings(
@@ -214,9 +235,10 @@ def approx_product_support(spark: SparkSession, base_dir: str, relative_sd: floa
 
 
 def _single_group(src: Sources, group: str, rows: DataFrame | None, units: DataFrame | None, min_support: int, exclude: str | None) -> DataFrame:
-    kept = _flag_products(_support(rows, units), {group: min_support}, {group: exclude}).where("kept")
+    counts = _counts(rows, units)
+    kept = _flag_products(_support_from_counts(counts, units), {group: min_support}, {group: exclude}).where("kept")
     kept = kept.select("product_group", "product_name")
-    return _keep_known(src, _counts(rows, units), kept).select("customer_id", "institution_id", "product_name", "count")
+    return _keep_known(src, counts, kept).select("customer_id", "institution_id", "product_name", "count")
 
 
 def deposit_holdings(

@@ -64,3 +64,30 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert sorted(back.collect()) == sorted(rows.select(*[f.name for f in H.HOLDINGS_SCHEMA.fields]).collect())
     H.write_holdings_csv(rows, path)
     assert H.read_holdings_csv(spark, path).count() == len(names)
+
+
+OTHER_KIND_SOURCES = {
+    "INSU": ("SELECT customer_id, institution_id, product_name, policy_id AS unit_id FROM policies WHERE product_name IS NOT NULL", 500, True),
+    "CAD": ("SELECT customer_id, institution_id, product_name FROM cards WHERE product_name IS NOT NULL", 800, False),
+    "FUND": (
+        "SELECT customer_id, institution_id, product_name FROM funds WHERE fund_code IN (413, 414, 415) AND product_name IS NOT NULL",
+        50,
+        False,
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", sorted(OTHER_KIND_SOURCES))
+def test_other_kinds_match_duckdb_statement(spark, kind):
+    from helpers import data_dir, duck_for
+
+    base = data_dir("sf0.1")
+    selection, support, unit = OTHER_KIND_SOURCES[kind]
+    con = duck_for(base)
+    assert_same_rows(H.other_holdings(spark, base, kind), con, H._single_group_sql(selection, support, None, unit=unit))
+    con.close()
+
+
+def test_unknown_kind_is_an_error(spark, sf001):
+    with pytest.raises(ValueError):
+        H.other_holdings(spark, sf001, "LOANS")
