@@ -120,3 +120,47 @@ def test_approx_similarity_bounds_with_a_huge_basket(spark):
     for pair, score in exact.items():
         if score >= 0.55:
             assert pair in approx
+
+
+def _brute_force_hits(ratings_rows, hidden, k):
+    """Leave-one-out CF in plain Python, for comparison."""
+    import math
+    from collections import defaultdict
+
+    train = defaultdict(dict)
+    for product, customer, rating in ratings_rows:
+        if hidden.get(customer) != product:
+            train[product][customer] = rating
+    norms = {p: math.sqrt(sum(v * v for v in r.values())) for p, r in train.items()}
+    sims = defaultdict(dict)
+    for p, rp in train.items():
+        for q, rq in train.items():
+            dot = sum(v * rq.get(c, 0.0) for c, v in rp.items())
+            if dot > 0:
+                sims[p][q] = round(dot / (norms[p] * norms[q]), 9)
+    neighbors = {p: sorted(s.items(), key=lambda x: (-x[1], x[0]))[:11] for p, s in sims.items()}
+    held = defaultdict(set)
+    for p, r in train.items():
+        for c in r:
+            held[c].add(p)
+    hits = 0
+    for customer, product in hidden.items():
+        best = {}
+        for p in held[customer]:
+            for q, score in neighbors.get(p, []):
+                best[q] = max(best.get(q, 0.0), score)
+        ranked = sorted(((q, s) for q, s in best.items() if q not in held[customer] and s < 0.99), key=lambda x: (-x[1], x[0]))
+        hits += product in {q for q, _ in ranked[:k]}
+    return hits
+
+
+def test_holdout_hit_rate_matches_brute_force(spark, sf001):
+    ratings = cf.CFChain(spark, sf001).ratings
+    outcome, summary = cf.hit_rate_from_ratings(ratings, k=10)
+    rows = [(r.product_name, r.customer_id, r.rating) for r in ratings.collect()]
+    hidden = {r.customer_id: r.product_name for r in cf.hidden_holdings(ratings).collect()}
+    assert len(hidden) == len({c for _, c, _ in rows})
+    got = summary.first()
+    assert got.n_customers == len(hidden)
+    assert got.hits == _brute_force_hits(rows, hidden, 10)
+    assert outcome.count() == len(hidden)
