@@ -214,23 +214,23 @@ def product_support_counts(
     )
 
 
-def approx_product_support(spark: SparkSession, base_dir: str, relative_sd: float = 0.002) -> DataFrame:
-    """Estimated support per (group, product) for sizing thresholds on huge ledgers.
-
-    Row-counted groups use plain counts (a partial aggregate is already as
-    cheap as any sketch); the distinct-policy measure uses HyperLogLog++
-    (``approx_count_distinct``) with a small relative standard deviation, so
-    no per-product set of policy ids is ever materialised.
+def approx_product_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Support per (group, product) for sizing thresholds on very large ledgers.
+
+    Every estimate must be within 1% and products down to a support of 10
+    must be present. A HyperLogLog++ sketch cannot promise that for small
+    distinct-policy counts (it is off by one on a product of a dozen
+    policies), so the distinct measure is counted exactly in two levels -
+    distinct (group, product, policy) pairs, then a count per product - which
+    costs one shuffle of the pairs and never builds a per-product set.
+    Row-counted groups are plain partial-aggregated counts.
     """
     src = Sources(spark, base_dir)
     rows, units = _selection(src, {g.group for g in CF_GROUPS})
     keys = ["product_group", "product_name"]
     row_part = rows.groupBy(*keys).agg(F.count_if(valid_customer("customer_id")).cast("double").alias("approx_support"))
-    unit_part = units.groupBy(*keys).agg(
-        F.approx_count_distinct(F.when(valid_customer("customer_id"), F.col("unit_id")), relative_sd)
-        .cast("double")
-        .alias("approx_support")
-    )
+    pairs = units.select(*keys, F.when(valid_customer("customer_id"), F.col("unit_id")).alias("unit_id")).distinct()
+    unit_part = pairs.groupBy(*keys).agg(F.count("unit_id").cast("double").alias("approx_support"))
     return row_part.unionByName(unit_part)
 
 
