@@ -119,12 +119,14 @@ def fit_centres(
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
     refine_steps: int = 100,
+    refine_tol: float = 1e-6,
 ) -> list[list[float]]:
     """k-means centres of the scaled features (k-means|| start, Euclidean).
 
     MLlib's fit stops when no centre moves more than ``tol``; Lloyd steps
-    then repeat "assign to nearest, move to mean" until the centres are the
-    exact means of their members, so the partition is converged.
+    (one aggregate pass each) then repeat "assign to nearest, move to mean"
+    until no centre moves more than ``refine_tol``, so every centre is the
+    mean of its members to that precision and the partition is converged.
     """
     vectors = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(scaled).select("features")
     vectors.persist()
@@ -150,7 +152,7 @@ def fit_centres(
                 new = means[j][1]
                 moved = max(moved, max(abs(a - b) for a, b in zip(new, centres[j])))
                 centres[j] = new
-            if moved < 1e-12:
+            if moved < refine_tol:
                 break
     finally:
         scaled.unpersist()
