@@ -181,11 +181,6 @@ def minmax_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return minmax_scale_with(df, cols, minmax_stats(df, cols))
 
 
-def unpivot_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Wide to tall: one row per id and column."""
-    return df.unpivot(list(ids), list(cols), name_col, value_col)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after checking the side has at most ``max_rows`` rows.
 
