@@ -213,19 +213,17 @@ def fx_account_latest_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_balances(Sources(spark, base_dir).fx_balances)
 
 
-def fx_block(accounts: DataFrame, balances: DataFrame, rates: DataFrame) -> DataFrame:
-    """fract_cnt: FX account rows; fract_aset: won value of their latest balances.
+def _fx_values(fx_rows: DataFrame, balances: DataFrame, rates: DataFrame) -> DataFrame:
+    """fract_aset per customer from its FX accounts' latest balances.
 
     fract_aset = trunc(|sum of KRW amounts|) + trunc(sum of other amounts *
     base_rate); a currency without a rate, or a null amount, adds 0.
     """
-    fx_rows = accounts.where(valid_customer("customer_id") & (F.col("is_fx") == "Y"))
-    counts = fx_rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("fract_cnt"))
     pairs = fx_rows.select("customer_id", "account_id").distinct()
     rated = latest_balances(balances).join(bounded_broadcast(latest_rates(rates), MAX_CURRENCIES), "currency", "left")
     krw = F.when(F.col("currency") == "KRW", F.col("amount"))
     other = F.when(F.col("currency") != "KRW", F.col("amount").cast("double") * F.col("base_rate"))
-    values = (
+    return (
         pairs.join(rated, "account_id")
         .groupBy("customer_id")
         .agg(F.sum(krw).alias("_krw"), F.sum(other).alias("_other"))
@@ -237,7 +235,17 @@ def fx_block(accounts: DataFrame, balances: DataFrame, rates: DataFrame) -> Data
             ).alias("fract_aset"),
         )
     )
-    return counts.join(values, "customer_id", "left").select(
+
+
+def _fx_rows(accounts: DataFrame) -> DataFrame:
+    return accounts.where(valid_customer("customer_id") & (F.col("is_fx") == "Y"))
+
+
+def fx_block(accounts: DataFrame, balances: DataFrame, rates: DataFrame) -> DataFrame:
+    """fract_cnt: FX account rows; fract_aset: won value of their latest balances."""
+    fx_rows = _fx_rows(accounts)
+    counts = fx_rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("fract_cnt"))
+    return counts.join(_fx_values(fx_rows, balances, rates), "customer_id", "left").select(
         "customer_id", "fract_cnt", F.coalesce(F.col("fract_aset"), F.lit(0)).cast("long").alias("fract_aset")
     )
 
@@ -450,7 +458,7 @@ def bank_summary_block(accounts: DataFrame) -> DataFrame:
 
 def fx_value_block(accounts: DataFrame, balances: DataFrame, rates: DataFrame) -> DataFrame:
     """fract_aset of customers with FX accounts (the value part of ``fx_block``)."""
-    return fx_block(accounts, balances, rates).select("customer_id", "fract_aset")
+    return _fx_values(_fx_rows(accounts), balances, rates)
 
 
 def card_summary_block(cards: DataFrame, ledger: DataFrame) -> DataFrame:
