@@ -45,3 +45,29 @@ def test_orphan_customer_ids_match_duckdb_statement(spark, duck, sf001):
     from helpers import assert_same_rows
 
     assert_same_rows(validated.orphan_customer_ids(spark, sf001), duck, validated.ORPHAN_CUSTOMER_IDS_SQL)
+
+
+def test_stream_picks_up_new_files_after_restart(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from finrec.sources.tables import read_table
+
+    ledger = read_table(spark, sf0001, "card_ledger")
+    cutoff = ledger.agg(F.expr("percentile_approx(posted_at, 0.5)")).first()[0]
+    base = tmp_path / "extract"
+    folder = str(base / "card_ledger.parquet")
+    ledger.where(F.col("posted_at") <= cutoff).coalesce(1).write.parquet(folder)
+    checkpoint, result = str(tmp_path / "cp"), str(tmp_path / "out")
+    first = {r.customer_id: (r.cad_aset, r.cad_loan) for r in aggregates.card_total_stream(spark, str(base), checkpoint, result).collect()}
+    ledger.where(F.col("posted_at") > cutoff).coalesce(1).write.mode("append").parquet(folder)
+    second = {r.customer_id: (r.cad_aset, r.cad_loan) for r in aggregates.card_total_stream(spark, str(base), checkpoint, result).collect()}
+    spend = F.when(F.col("entry_type") == "SPEND", F.col("amount"))
+    loan = F.when(F.col("entry_type").isin("SHORT_LOAN", "LONG_LOAN"), F.col("amount"))
+    batch = (
+        ledger.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.abs(F.coalesce(F.sum(spend), F.lit(0))).alias("a"), F.coalesce(F.sum(loan), F.lit(0)).alias("l"))
+    )
+    expected = {r.customer_id: (r.a, r.l) for r in batch.collect()}
+    assert second == expected
+    assert first != second
