@@ -71,3 +71,17 @@ def test_stream_picks_up_new_files_after_restart(spark, sf0001, tmp_path):
     expected = {r.customer_id: (r.a, r.l) for r in batch.collect()}
     assert second == expected
     assert first != second
+
+
+def test_cf_daily_snapshot_keeps_other_days(spark, sf001):
+    from finrec.plans import cf
+
+    day1 = sorted(cf.cf_daily_recommendations(spark, sf001, run_ts="2026-12-30 09:30").collect())
+    day2 = cf.cf_daily_recommendations(spark, sf001, run_ts="2026-12-31 09:30")
+    assert day2.count() == len(day1) > 0
+    again = sorted(cf.cf_daily_recommendations(spark, sf001, run_ts="2026-12-30 09:30").collect())
+    assert again == day1
+    root = storage.table_root(spark, sf001, "cf_daily_recommendations")
+    history = storage.read_table_history(spark, root, cf.RECOMMENDATION_SCHEMA)
+    counts = {r.base_date: r["count"] for r in history.groupBy("base_date").count().collect()}
+    assert counts["20261230"] == counts["20261231"] == len(day1)
