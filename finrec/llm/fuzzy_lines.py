@@ -137,8 +137,9 @@ def _without_repeats(text: pd.Series, kept: pd.Series) -> pd.DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut repeated lines; a document left without any of its lines goes."""
-    return dedup_lines(docs).where("n_removed = 0 or trim(text) <> ''").drop("n_removed")
+    """Cut repeated lines and count ``n_chars`` anew; a document left without any of its lines goes."""
+    rest = dedup_lines(docs).where("n_removed = 0 or trim(text) <> ''").drop("n_removed")
+    return rest.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rest
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
