@@ -39,7 +39,7 @@ class TextFeatures:
     Besides its tokens, a text has a feature for each tenth of its word pairs that are repeats.
     """
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 100_000):
         self.most, self.known = most, {}
 
     def __call__(self, text: str) -> np.ndarray:
@@ -85,8 +85,8 @@ def fit_ordinal(
     """
     if not len(features):
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.full(n_grades - 1, -40.0))
-    flat = np.concatenate(features).astype(np.int64)
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    flat = np.concatenate(features)
+    owner = np.repeat(np.arange(len(features), dtype=np.int32), [len(f) for f in features])
     count = np.bincount(flat, minlength=BUCKETS)
     excess = np.bincount(flat, (grades - grades.mean())[owner], BUCKETS)
     telling = np.abs(excess) >= significance * np.sqrt(count * grades.var() + 1)
@@ -176,7 +176,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> Dat
 LABEL_GRADE = "case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end"
 
 
-def quality_grades(spark: SparkSession, base_dir: str, sample_size: int = 20_000) -> DataFrame:
+def quality_grades(spark: SparkSession, base_dir: str, sample_size: int = 10_000) -> DataFrame:
     """Grade the whole ``documents`` table with a model fitted on ``labels``.
 
     At most ``sample_size`` labelled documents are used for fitting.
@@ -190,7 +190,7 @@ def _graded(spark: SparkSession, docs: DataFrame, base_dir: str, sample_size: in
     return grade_texts(docs, fit_grades(sample, 3))
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str, sample_size: int = 20_000) -> DataFrame:
+def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str, sample_size: int = 10_000) -> DataFrame:
     """Keep the documents that probably have the best grade."""
     good = _graded(spark, docs, base_dir, sample_size).where("kept").select("doc_id")
     return docs.join(good, "doc_id", "left_semi")

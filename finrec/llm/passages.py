@@ -45,7 +45,7 @@ def _index_blocks(batches: Iterable[pa.RecordBatch], n: int, slices: int) -> Ite
     the block's later documents with the same window are settled here, so a
     passage that fills the corpus sends one entry per block.
     """
-    for rows, texts in text_blocks(batches, 8_000_000):
+    for rows, texts in text_blocks(batches, 2_000_000):
         ids = rows.column("doc_id").to_numpy()
         by_id = np.argsort(ids, kind="stable")
         windows, owner, _ = _text_windows([texts[i] for i in by_id], n)

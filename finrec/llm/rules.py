@@ -183,7 +183,7 @@ def as_column(rules: list[Rule]) -> Column:
     return F.lit(True) if verdict is None else verdict.otherwise(F.lit(True))
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, rejected: Column, sample_size: int = 20_000) -> DataFrame:
+def apply_rules(docs: DataFrame, labels: DataFrame, rejected: Column, sample_size: int = 10_000) -> DataFrame:
     """Learn rules on labelled documents and judge all of ``docs`` by them.
 
     ``rejected`` says of each row of ``labels`` whether its document is bad; at

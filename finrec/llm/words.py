@@ -34,7 +34,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 4_000_000
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1_000_000
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into row ranges with at most ``max_bytes`` of ``text`` each.
 
