@@ -39,7 +39,7 @@ class TextFeatures:
     Besides its tokens, a text has a feature for each tenth of its word pairs that are repeats.
     """
 
-    def __init__(self, most: int = 100_000):
+    def __init__(self, most: int = 60_000):
         self.most, self.known = most, {}
 
     def __call__(self, text: str) -> np.ndarray:

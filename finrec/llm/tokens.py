@@ -29,7 +29,7 @@ class WordTokenizer:
     starts afresh after ``most`` words, which changes nothing but the time.
     """
 
-    def __init__(self, definition: str, most: int = 250_000):
+    def __init__(self, definition: str, most: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -42,15 +43,14 @@ def text_blocks(
     UTF-8; a null text is empty.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > max_bytes:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+        start = total = 0
+        for i, size in enumerate([*sizes, max_bytes + 1]):
+            if i > start and total + size > max_bytes:
+                rows = batch.slice(start, i - start)
+                yield rows, [t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()]
+                start, total = i, 0
+            total += size
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
