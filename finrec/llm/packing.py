@@ -23,10 +23,10 @@ from finrec.sources.storage import ensure_checkpoint_dir
 PLAN = "length int, first_rank long, end_rank long, first_sequence long, in_sequence int, first_offset int"
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_blocks(batches):
+def _pieces(batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int, most: int) -> Iterator[pa.RecordBatch]:
+    for rows, texts in text_blocks(batches, 4_000_000):
         out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
-        encoded = word_tokenizer(definition).encode([t.decode() for t in texts], end_id)
+        encoded = word_tokenizer(definition, most).encode([t.decode() for t in texts], end_id)
         for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded, strict=True):
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -35,20 +35,23 @@ def _pieces(batches: Iterable[pa.RecordBatch], definition: str, capacity: int, e
         yield pa.RecordBatch.from_pydict(out, pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int32(), "ids": pa.binary()}))
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, definition: str, capacity: int = 1024, end_id: int = 2, remembered_words: int = 1_000_000
+) -> DataFrame:
     """Tokenise every text and cut those with more than ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit). ``end_id``
     follows each document. All pieces of a long document but the first are full.
     A null or empty text is its end id alone; rows without a ``doc_id`` are left
-    out; other columns are ignored.
+    out; other columns are ignored. Each worker keeps the ids of up to
+    ``remembered_words`` words: more memory for less time.
     """
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
         .where("doc_id is not null")
         .mapInArrow(
-            lambda b: _pieces(b, definition, capacity, end_id),
+            lambda b: _pieces(b, definition, capacity, end_id, remembered_words),
             "doc_id long, piece int, start long, length int, ids binary",
         )
     )
@@ -125,14 +128,18 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 
 def packed_documents(
-    spark: SparkSession, docs: DataFrame, base_dir: str, tokenizer: str = "byte_bpe_50k.json"
+    spark: SparkSession,
+    docs: DataFrame,
+    base_dir: str,
+    tokenizer: str = "byte_bpe_50k.json",
+    remembered_words: int = 100_000,
 ) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(tokenizer)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, tokenizer_file(tokenizer), remembered_words=remembered_words).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces.drop("ids"))
 
 
 def packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack the whole ``documents`` table into sequences of 1,024 ids."""
-    packed = packed_documents(spark, spark.read.parquet(f"{base_dir}/documents.parquet"), base_dir)
+    packed = packed_documents(spark, spark.read.parquet(f"{base_dir}/documents.parquet"), base_dir, remembered_words=1_000_000)
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", F.col("offset").cast("long"))

@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finrec.llm.words import text_blocks, window_hashes, word_hashes
+from finrec.llm.words import mix, text_blocks, window_hashes, word_hashes
 
 INDEX = "slice int, repeated boolean, docs binary, counts binary, windows binary"
+_INDEX_SCHEMA = pa.schema(
+    [("slice", pa.int32()), ("repeated", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()), ("windows", pa.binary())]
+)
 
 
 def _text_windows(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,11 +34,31 @@ def _text_windows(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, n
     return windows[inside], owner[: len(windows)][inside], first
 
 
-def _runs(docs: np.ndarray, windows: np.ndarray) -> dict:
-    """Windows in order of their document, with each document's id and count."""
-    start = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    counts = np.diff(np.append(start, len(docs))).astype(np.int32)
-    return {"docs": docs[start].tobytes(), "counts": counts.tobytes(), "windows": windows.tobytes()}
+def _packed(dealt: np.ndarray, slices: int, docs: np.ndarray, windows: np.ndarray, repeated: bool) -> list[dict]:
+    """A row per slice with its windows, in order of their document, and each document's count."""
+    order = np.lexsort((docs, dealt))
+    dealt, docs, windows = dealt[order], docs[order], windows[order]
+    border = np.searchsorted(dealt, np.arange(slices + 1))
+    out = []
+    for i in np.flatnonzero(np.diff(border)):
+        own, part = docs[border[i] : border[i + 1]], windows[border[i] : border[i + 1]]
+        start = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        counts = np.diff(np.append(start, len(own))).astype(np.int32)
+        row = {"docs": own[start].tobytes(), "counts": counts.tobytes(), "windows": part.tobytes()}
+        out.append({"slice": int(i), "repeated": repeated, **row})
+    return out
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    docs, counts, windows = (
+        np.frombuffer(b"".join(rows[c].to_pylist()), kind)
+        for c, kind in (("docs", np.int64), ("counts", np.int32), ("windows", np.uint64))
+    )
+    return np.repeat(docs, counts), windows
+
+
+def _slice_of(values: np.ndarray, slices: int) -> np.ndarray:
+    return (values >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
 
 
 def _index_blocks(batches: Iterable[pa.RecordBatch], n: int, slices: int) -> Iterator[pa.RecordBatch]:
@@ -55,44 +78,39 @@ def _index_blocks(batches: Iterable[pa.RecordBatch], n: int, slices: int) -> Ite
         source = docs[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else docs
         first, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
         first[order], later[order] = new, docs[order] > source
-        out = []
-        dealt = ((windows >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.uint16 if slices < 1 << 16 else np.int64)
-        for repeated, chosen in ((False, np.flatnonzero(first)), (True, np.flatnonzero(later))):
-            chosen = chosen[np.argsort(dealt[chosen], kind="stable")]
-            border = np.searchsorted(dealt[chosen], np.arange(slices + 1))
-            for i in np.flatnonzero(np.diff(border)):
-                part = chosen[border[i] : border[i + 1]]
-                out.append({"slice": int(i), "repeated": repeated, **_runs(docs[part], windows[part])})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int32()), ("repeated", pa.bool_()), *((c, pa.binary()) for c in ("docs", "counts", "windows"))]))
-
-
-def _match_slice(table: pa.Table) -> pa.Table:
-    """Per document, its windows in this slice that an earlier document has too."""
-
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        docs, counts, windows = (
-            np.frombuffer(b"".join(rows[c].to_pylist()), kind)
-            for c, kind in (("docs", np.int64), ("counts", np.int32), ("windows", np.uint64))
-        )
-        return np.repeat(docs, counts), windows
+        dealt = _slice_of(windows, slices)
+        out = [
+            row
+            for repeated, chosen in ((False, first), (True, later))
+            for row in _packed(dealt[chosen], slices, docs[chosen], windows[chosen], repeated)
+        ]
+        yield pa.RecordBatch.from_pylist(out, _INDEX_SCHEMA)
+
 
+def _match_slice(table: pa.Table, slices: int) -> pa.Table:
+    """The windows of this slice that an earlier document has too, dealt anew by document."""
     settled = table["repeated"].to_numpy()
-    docs, windows = unpack(table.filter(pa.array(~settled)))
+    docs, windows = _unpacked(table.filter(pa.array(~settled)))
     order = np.argsort(windows)
     docs, windows = docs[order], windows[order]
     if len(docs):
         new = np.concatenate([[True], windows[1:] != windows[:-1]])
         earliest = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
-        docs, windows = docs[docs > earliest], windows[docs > earliest]
-    more_docs, more_windows = unpack(table.filter(pa.array(settled)))
+        later = docs > earliest
+        docs, windows = docs[later], windows[later]
+    more_docs, more_windows = _unpacked(table.filter(pa.array(settled)))
     docs, windows = np.concatenate([docs, more_docs]), np.concatenate([windows, more_windows])
+    dealt = _slice_of(mix(docs.astype(np.uint64)), slices)
+    return pa.Table.from_pylist(_packed(dealt, slices, docs, windows, True), _INDEX_SCHEMA)
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    docs, windows = _unpacked(table)
     order = np.argsort(docs, kind="stable")
     docs, windows = docs[order], windows[order]
-    start = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    end = np.append(start[1:], len(docs))
-    parts = [windows[a:b].tobytes() for a, b in zip(start, end, strict=True)]
-    return pa.table({"doc_id": docs[start].astype(np.int64), "windows": pa.array(parts, pa.binary())})
+    start = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+    parts = [windows[a:b].tobytes() for a, b in zip(start, [*start[1:], len(docs)], strict=True)]
+    return pa.table({"doc_id": docs[start], "known": pa.array(parts, pa.binary())})
 
 
 def factors(found: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +134,7 @@ def _parsed(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
             words, spans = text.split(), []
             out["n_words"].append(len(words))
             if known:
-                reference = np.frombuffer(b"".join(known), np.uint64)
+                reference = np.frombuffer(known, np.uint64)
                 start, end = factors(np.isin(windows[border[i] : border[i + 1]], reference), n)
                 spans = [{"start": int(a), "end": int(b)} for a, b in zip(start, end, strict=True)]
                 words = [w for a, b in zip([0, *end], [*start, len(words)], strict=True) for w in words[a:b]]
@@ -146,9 +164,9 @@ def dedup_passages(docs: DataFrame, n: int = 13, slices: int | None = None) -> D
     known = (
         docs.mapInArrow(lambda b: _index_blocks(b, n, slices), INDEX)
         .groupBy("slice")
-        .applyInArrow(_match_slice, "doc_id long, windows binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("windows").alias("known"))
+        .applyInArrow(lambda table: _match_slice(table, slices), INDEX)
+        .groupBy("slice")
+        .applyInArrow(_by_document, "doc_id long, known binary")
     )
     return docs.join(known, "doc_id", "left").mapInArrow(
         lambda b: _parsed(b, n),

@@ -87,7 +87,7 @@ class TokenFile:
         return np.frombuffer(data, self.kind).astype(np.uint32)
 
 
-def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 2, remembered_words: int = 1_000_000) -> DataFrame:
     """Tokenise all texts and write them to files in ``folder``, in ascending ``doc_id`` order.
 
     ``folder`` is a path or an address that all executors reach. Returns a row
@@ -101,8 +101,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
-        for rows, texts in text_blocks(batches):
-            tokenizer = word_tokenizer(definition)
+        for rows, texts in text_blocks(batches, 4_000_000):
+            tokenizer = word_tokenizer(definition, remembered_words)
             if writer is None:
                 system, path = FileSystem.from_uri(folder)
                 system.create_dir(path, recursive=True)

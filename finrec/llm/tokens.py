@@ -26,10 +26,11 @@ class WordTokenizer:
     Made for tokenizers that never join a word with the space after it, so that
     a text's ids are those of its pieces, each starting at a single space. A
     text with a space after other white space is encoded as a whole. The memory
-    starts afresh after ``most`` words, which changes nothing but the time.
+    starts afresh after ``most`` words (about 200 bytes each), which changes
+    nothing but the time.
     """
 
-    def __init__(self, definition: str, most: int = 100_000):
+    def __init__(self, definition: str, most: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -77,6 +78,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, most: int) -> WordTokenizer:
     """One tokenizer per Python worker, whose memory lasts from task to task."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, most)
