@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def real_date(col: Column | str) -> Column:
     """The date of an 8-digit ``yyyyMMdd`` string that forms a real calendar date.
 
-    Anything else (``00000000``, ``11110101``, ``20010230``, ``1985-03-04``,
-    blanks, ``'null'``) gives null; ``00010101`` and ``99991231`` are real dates.
+    Anything else (``00000000``, ``20010230``, ``1985-03-04``,
+    blanks, ``'null'``) gives null; ``00010101``, ``11110101`` and
+    ``99991231`` are real dates.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))

@@ -22,7 +22,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finrec.config import CF_GROUPS, EXCLUDE_HOUSING, EXCLUDE_HOUSING_SUBSCRIPTION, RETAIL_FUND_CODES
+from finrec.config import (
+    CF_GROUPS,
+    EXCLUDE_HOUSING,
+    EXCLUDE_HOUSING_SUBSCRIPTION,
+    EXCLUDE_MORTGAGE,
+    LOAN_RANGES,
+    RETAIL_FUND_CODES,
+)
 from finrec.functions.codes import valid_customer
 from finrec.operators.relational import dense_index
 from finrec.sources.schemas import HOLDINGS_SCHEMA
@@ -264,9 +271,15 @@ def loan_holdings(
     lo: int = 3000,
     hi: int = 3200,
     min_support: int = 100,
-    exclude: str | None = EXCLUDE_HOUSING,
+    exclude: str | None = "",
 ) -> DataFrame:
-    """Holdings of loan accounts with ``lo <= account_code < hi`` after support and name filters."""
+    """Holdings of loan accounts with ``lo <= account_code < hi`` after support and name filters.
+
+    Products whose name holds ``exclude`` are left out, none if it is null. By
+    default that is housing for unsecured loans and mortgages for secured ones.
+    """
+    if exclude == "":
+        exclude = EXCLUDE_MORTGAGE if lo >= LOAN_RANGES["DAM"][0] else EXCLUDE_HOUSING
     src = Sources(spark, base_dir)
     code = F.col("account_code")
     rows = (

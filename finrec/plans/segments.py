@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finrec.config import (
-    DEFAULT_AS_OF,
     DEFAULT_RUN_TS,
     FEATURE_COLUMNS,
     KMEANS_K,
@@ -29,7 +28,7 @@ from finrec.config import (
     KMEANS_SEED,
     KMEANS_TOL,
 )
-from finrec.functions.dates import audit_columns, audit_values
+from finrec.functions.dates import audit_columns, audit_values, parse_day
 from finrec.plans.features import CUSTOMER_FEATURES_SQL, FEATURE_TABLE, build_features, read_features
 from finrec.plans.popularity import qualifying_rows
 from finrec.sources.storage import read_snapshot, snapshot_complete, table_root, write_snapshot
@@ -43,12 +42,15 @@ ASSET_COLUMNS = ["su_aset", "irp_aset", "insu_aset", "fund_aset", "fract_aset",
 DEBT_COLUMNS = ["max_loan", "avg_loan", "prepay_aset", "cad_loan"]
 
 
-def feature_table(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The day's feature table, building and writing it first when it is missing."""
+def feature_table(spark: SparkSession, base_dir: str, as_of: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The day's feature table, building and writing it first when it is missing.
+
+    Ages are as of the run date unless ``as_of`` is given.
+    """
     root = table_root(spark, base_dir, FEATURE_TABLE)
     base_date = audit_values(run_ts)["base_date"]
     if not snapshot_complete(spark, root, base_date):
-        write_snapshot(build_features(Sources(spark, base_dir), as_of), root, base_date)
+        write_snapshot(build_features(Sources(spark, base_dir), as_of or parse_day(run_ts).strftime("%Y-%m-%d")), root, base_date)
     return read_features(spark, base_dir, run_ts, root)
 
 
@@ -118,7 +120,6 @@ def fit_centres(
     seed: int = KMEANS_SEED,
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
-    refine_steps: int = 100,
     refine_tol: float = 1e-6,
 ) -> list[list[float]]:
     """k-means centres of the scaled features (k-means|| start, Euclidean).
@@ -127,6 +128,7 @@ def fit_centres(
     (one aggregate pass each) then repeat "assign to nearest, move to mean"
     until no centre moves more than ``refine_tol``, so every centre is the
     mean of its members to that precision and the partition is converged.
+    Raises if ``max_iter`` steps do not get there.
     """
     vectors = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(scaled).select("features")
     vectors.persist()
@@ -137,7 +139,7 @@ def fit_centres(
         vectors.unpersist()
     scaled.persist()
     try:
-        for _ in range(refine_steps):
+        for _ in range(max_iter):
             means = _means(scaled, centres)
             empty = [j for j in range(len(centres)) if j not in means]
             if empty:
@@ -154,6 +156,8 @@ def fit_centres(
                 centres[j] = new
             if moved < refine_tol:
                 break
+        else:
+            raise RuntimeError(f"k-means did not converge within {max_iter} steps")
     finally:
         scaled.unpersist()
     return centres

@@ -53,10 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def dataset_root(spark: SparkSession, base_dir: str) -> str:
     """Output folder of the jobs that read the extract under ``base_dir``.
 
-    Outputs of different extracts never mix: the folder name carries a short
-    digest of the extract's location.
+    With ``finrec.output.dir`` set, all extracts share its tables, so that
+    daily extracts build one history by ``base_date``. Otherwise outputs of
+    different extracts never mix: the folder name carries a short digest of the
+    extract's full address, which does not depend on the working directory.
     """
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    if spark.conf.get("finrec.output.dir", None):
+        return f"{shared_root(spark)}/finrec"
+    path, system = _hadoop_path(spark, base_dir)
+    digest = hashlib.sha1(system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/finrec/{digest}"
 
 
