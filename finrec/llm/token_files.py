@@ -87,7 +87,7 @@ class TokenFile:
         return np.frombuffer(data, self.kind).astype(np.uint32)
 
 
-def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 2, remembered_words: int = 1_000_000) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int = 2, remembered_words: int = 1_500_000) -> DataFrame:
     """Tokenise all texts and write them to files in ``folder``, in ascending ``doc_id`` order.
 
     ``folder`` is a path or an address that all executors reach. Returns a row
