@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finrec.llm.words import text_blocks
+from finrec.llm.words import text_blocks, whole_texts
 
 MATCHES = "doc_id long, item_id long, distance int"
 
@@ -106,7 +106,7 @@ def benchmark_matches(
     ignored. Items go out to the tasks in blocks of ``block_chars``, with a
     pass over the documents for each, so a large benchmark needs no more memory.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = whole_texts(docs)
     found = None
     for ids, items in _blocks(benchmark, least_chars, block_chars):
 

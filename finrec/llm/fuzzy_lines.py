@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from finrec.llm.graph import connected_components
 from finrec.llm.minhash import signatures
 from finrec.llm.verify import verified_links
-from finrec.llm.words import mix, text_blocks, window_hashes
+from finrec.llm.words import mix, text_blocks, whole_texts, window_hashes
 from finrec.sources.storage import ensure_checkpoint_dir
 
 BANDS, ROWS = 9, 4
@@ -71,7 +71,7 @@ def kept_lines(docs: DataFrame, n: int = 8, threshold: float = 0.8) -> DataFrame
     without a visible character take no part.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = whole_texts(docs)
     lines = (
         docs.mapInArrow(lambda b: _signed_lines(b, n), "doc_id long, line int, id long, bands array<long>")
         .groupBy("id")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finrec.llm.words import text_blocks
+from finrec.llm.words import text_blocks, whole_texts
 
 BUCKETS = 1 << 18
 _CORE = re.compile(r"\w+")
@@ -166,8 +166,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> Dat
             )
 
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .where("doc_id is not null")
+        whole_texts(docs)
         .mapInArrow(graded, "doc_id long, expected_grade double, p_best double, kept boolean")
     )
 

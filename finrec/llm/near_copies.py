@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from finrec.llm.graph import connected_components
 from finrec.llm.minhash import signatures
 from finrec.llm.verify import by_cell, in_cells, verified_links
-from finrec.llm.words import shingle_sets, text_blocks
+from finrec.llm.words import shingle_sets, text_blocks, whole_texts
 from finrec.sources.storage import ensure_checkpoint_dir
 
 BANDS, ROWS = 20, 5
@@ -121,8 +121,7 @@ def near_copy_groups(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = (
-        docs.select("doc_id", "text")
-        .where("doc_id is not null")
+        whole_texts(docs)
         .mapInArrow(lambda b: _signed(b, words), "doc_id long, total long, parity long, signature binary")
         .checkpoint()
     )

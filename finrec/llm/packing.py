@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finrec.llm.tokens import tokenizer_file, word_tokenizer
-from finrec.llm.words import text_blocks
+from finrec.llm.words import text_blocks, whole_texts
 from finrec.sources.storage import ensure_checkpoint_dir
 
 PLAN = "length int, first_rank long, end_rank long, first_sequence long, in_sequence int, first_offset int"
@@ -48,8 +48,7 @@ def token_pieces(
     ``remembered_words`` words: more memory for less time.
     """
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .where("doc_id is not null")
+        whole_texts(docs)
         .mapInArrow(
             lambda b: _pieces(b, definition, capacity, end_id, remembered_words),
             "doc_id long, piece int, start long, length int, ids binary",

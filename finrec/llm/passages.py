@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finrec.llm.words import mix, text_blocks, window_hashes, word_hashes
+from finrec.llm.words import mix, text_blocks, whole_texts, window_hashes, word_hashes
 
 INDEX = "slice int, repeated boolean, docs binary, counts binary, windows binary"
 _INDEX_SCHEMA = pa.schema(
@@ -160,7 +160,7 @@ def dedup_passages(docs: DataFrame, n: int = 13, slices: int | None = None) -> D
     """
     spark = docs.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = whole_texts(docs)
     known = (
         docs.mapInArrow(lambda b: _index_blocks(b, n, slices), INDEX)
         .groupBy("slice")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finrec.llm.grading import graded_sample
-from finrec.llm.words import text_blocks, window_hashes, word_hashes
+from finrec.llm.words import text_blocks, whole_texts, window_hashes, word_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_telling"]
 
@@ -192,7 +192,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rejected: Column, sample_siz
     windows) and ``kept``. Without usable labels only the base rule decides.
     Null and empty texts fail it. Rows without a ``doc_id`` are left out.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = whole_texts(docs)
     sample = graded_sample(docs, labels, F.when(rejected, 0).otherwise(1), sample_size)
     stems = telling_stems(sample)
     measured = text_counts(sample, stems).orderBy(F.xxhash64("doc_id"), "doc_id")

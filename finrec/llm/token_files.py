@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finrec.llm.tokens import tokenizer_file, word_tokenizer
-from finrec.llm.words import text_blocks
+from finrec.llm.words import text_blocks, whole_texts
 from finrec.sources.storage import ensure_checkpoint_dir, shared_root
 
 _IDS_MAGIC, _TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
             row = {"file": f"{folder}/{name}", "first_doc": writer.doc_ids[0], "n_docs": len(writer.doc_ids), "n_tokens": writer.n_tokens}
             yield pa.RecordBatch.from_pylist([row])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    ordered = whole_texts(docs)
     return ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, MANIFEST).checkpoint()
 
 
