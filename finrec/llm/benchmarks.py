@@ -14,7 +14,6 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finrec.llm.words import text_blocks, whole_texts
 
