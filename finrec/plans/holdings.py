@@ -315,9 +315,11 @@ def active_holdings(holdings: DataFrame, min_rows: int = 3) -> DataFrame:
     return holdings.join(active, "customer_id", "left_semi")
 
 
-def active_customers(spark: SparkSession, base_dir: str, min_rows: int = 3) -> DataFrame:
+def active_customers(
+    spark: SparkSession, base_dir: str, min_rows: int = 3, min_support: Mapping[str, int] | None = None
+) -> DataFrame:
     """Customers with at least three holding rows, the population CF scores."""
-    holdings = unified_holdings(spark, base_dir)
+    holdings = unified_holdings(spark, base_dir, min_support)
     return (
         holdings.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("product_name").alias("n_products"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finrec.plans import cf
-from finrec.plans.holdings import active_holdings
+from finrec.plans.holdings import PIVOT_GROUPS, active_holdings
 
 
 def _holdings(spark, rows):
@@ -164,3 +164,12 @@ def test_holdout_hit_rate_matches_brute_force(spark, sf001):
     assert got.n_customers == len(hidden)
     assert got.hits == _brute_force_hits(rows, hidden, 10)
     assert outcome.count() == len(hidden)
+
+
+def test_catalog_takes_support_thresholds_and_aliases(spark, sf0001):
+    support = dict.fromkeys(PIVOT_GROUPS, 0)
+    found = cf.product_catalog(spark, sf0001, aliases={}, min_support=support)
+    every = {r["institution_id"] for r in found.select("institution_id").distinct().collect()}
+    renamed = cf.product_catalog(spark, sf0001, aliases=dict.fromkeys(every, "one"), min_support=support)
+    assert found.count() > cf.product_catalog(spark, sf0001).count()
+    assert "one" in {r["institution_id"] for r in renamed.collect()}
