@@ -119,37 +119,39 @@ def mark_smallest(
 ) -> DataFrame:
     """Flag, per group, exactly ``quota`` rows with the smallest ``(key, tie)``.
 
-    Exact and skew-safe: rows are bucketed by the top bits of the key; a
-    histogram of (group, bucket) counts (at most 2**bucket_bits rows per
-    group) finds, per group, the bucket where the quota is reached and how
-    many rows of it are needed. Only rows of that one boundary bucket are
-    ranked, so no window ever holds a whole group.
+    Exact and skew-safe. A histogram of (group, bucket of the key) finds the
+    bucket in which a group reaches its quota, and only that bucket's rows are
+    ranked, to find the last ``(key, tie)`` that is taken. These cuts, one row
+    per group, then mark all rows in a single filter. The rows are written to
+    the checkpoint folder first, so their sources are read once. Rows of a
+    group that are equal in both columns are taken or left together; groups
+    must be few, as their cuts are broadcast. Rows without a group are not flagged.
     """
-    # Arithmetic shift keeps the buckets in the signed order of the key.
-    past_last = 1 << (bucket_bits - 1)
+    from finrec.sources.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    # An arithmetic shift keeps the buckets in the signed order of the key.
     bucketed = df.withColumn("_bucket", F.shiftright(F.col(key_col), 64 - bucket_bits))
-    hist = bucketed.groupBy(*group_cols, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.first(quota_col).alias("_quota")
-    )
-    w = Window.partitionBy(*group_cols).orderBy("_bucket")
-    cum = hist.withColumn("_through", F.sum("_n").over(w))
-    boundary = (
-        cum.where(F.col("_through") >= F.col("_quota"))
-        .groupBy(*group_cols)
-        .agg(F.min(F.struct("_bucket", (F.col("_quota") - F.col("_through") + F.col("_n")).alias("_need"))).alias("_b"))
-        .select(*group_cols, F.col("_b._bucket").alias("_cut"), F.col("_b._need").alias("_need"))
-    )
-    joined = bucketed.join(boundary, list(group_cols), "left").withColumn(
-        "_cut", F.coalesce(F.col("_cut"), F.lit(past_last))
+    hist = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.first(quota_col).alias("_quota"))
+    running = Window.partitionBy(*group_cols).orderBy("_bucket")
+    edge = (
+        hist.withColumn("_need", F.col("_quota") - F.sum("_n").over(running) + F.col("_n"))
+        .where("_need > 0 and _need <= _n")
+        .select(*group_cols, "_bucket", "_need")
     )
-    edge = joined.where(F.col("_bucket") == F.col("_cut"))
-    w_edge = Window.partitionBy(*group_cols).orderBy(key_col, tie_col)
-    edge = edge.withColumn(flag_col, F.row_number().over(w_edge) <= F.col("_need"))
-    rest = joined.where(F.col("_bucket") != F.col("_cut")).withColumn(
-        flag_col, (F.col("_bucket") < F.col("_cut")) & (F.col(quota_col) > 0)
+    by_key = Window.partitionBy(*group_cols).orderBy(key_col, tie_col)
+    cuts = (
+        bucketed.join(F.broadcast(edge), [*group_cols, "_bucket"])
+        .withColumn("_place", F.row_number().over(by_key))
+        .where("_place = _need")
+        .select(*group_cols, F.struct(F.col(key_col).alias("k"), F.col(tie_col).alias("t")).alias("_cut"))
     )
-    out_cols = [*df.columns, flag_col]
-    return edge.select(*out_cols).unionByName(rest.select(*out_cols))
+    totals = hist.groupBy(*group_cols).agg((F.sum("_n") < F.first("_quota")).alias("_all"))
+    bounds = totals.join(cuts, list(group_cols), "left")
+    taken = F.col("_all") | F.coalesce(F.struct(F.col(key_col).alias("k"), F.col(tie_col).alias("t")) <= F.col("_cut"), F.lit(False))
+    flag = F.coalesce(taken, F.lit(False)).alias(flag_col)
+    return df.join(F.broadcast(bounds), list(group_cols), "left").select(*df.columns, flag)
 
 
 def minmax_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

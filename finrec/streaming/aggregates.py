@@ -1,9 +1,9 @@
 """Continuously maintained app-usage and card aggregates (Structured Streaming).
 
-The app log and the card ledger arrive as files in arrival order, late rows
-included. Each job reads its source as a file stream with the fixed schema,
-keeps its state in a checkpoint, and after every micro-batch rewrites the
-current result table from the complete aggregate. Because progress and state
+The app log and the card ledger arrive as files, late rows included. Each job
+reads its source as a file stream with the fixed schema, keeps its state in a
+checkpoint, takes all new files as one micro-batch and then rewrites the
+current result table once from the complete aggregate. Because progress and state
 live in the checkpoint, a restart resumes where the last committed batch
 ended: no row is lost or counted twice.
 
@@ -47,13 +47,16 @@ CARD_TOTAL_SCHEMA = T.StructType(
 )
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A source table read as a file stream with its fixed schema, in file order.
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A source table read as a file stream with its fixed schema.
+
+    All files that have arrived make one micro-batch, so a run writes its
+    result once, however many files there are.
 
     A table stored as a folder is streamed as that folder; a table stored as
     a single file is streamed from its parent folder restricted to its name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
     path = table_path(base_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)
