@@ -22,6 +22,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(least.select("a", F.col("m").alias("b")))
 
 
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether a node has two smaller neighbours, or both a smaller and a larger one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.agg(F.max(F.when(F.col("smaller") > 0, F.col("smaller") + F.col("larger")))).first()[0] not in (None, 1)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of each node's component, by distributed union-find.
 
@@ -39,12 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            )
-        state = now
+    while _unfinished(edges):
         edges = _small_star(_large_star(edges).distinct()).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )
