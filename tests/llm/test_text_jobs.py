@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -227,6 +228,23 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["w.txt"] == ("Apache-2.0", "") and None not in got
 
 
+def test_wrapped_headers_and_licence_texts(spark):
+    """Headers with line breaks and comment signs, older versions, and whole texts under a made-up copyright line."""
+
+    def header(notice: str, sign: str, width: int) -> str:
+        lines = textwrap.wrap(notice + " See the file for details.", width)
+        return "\n".join(f"{sign} {x}" for x in ["Copyright 2020 Nobody", *lines]) + "\nimport os\nprint(os.name)\n" * 9
+
+    rows = [(f"{licence}/{i}.py", header(notice, sign, 40 + i)) for i, (licence, notice) in enumerate(licences.HEADERS) for sign in "#*"]
+    rows += [(f"{licence}/{name}", "Copyright 2020 Nobody\n\n" + text) for licence, text in licences.TEXTS for name in ("LICENSE", "copy.txt")]
+    rows += [("none/a.txt", "Licensed under the Apache License, Version 1.1."), ("none/b.txt", "you can use this work as you like")]
+    rows += [(f"none/q{i}", "plain words of the day") for i in range(30)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = licences.scan_licences(files, spark.createDataFrame(licences.NOTICES, licences.NOTICE_SCHEMA)).collect()
+    wrong = [(r.path, r.licence, r.score) for r in found if (r.licence or "none") != r.path.split("/")[0] or r.licence_dir]
+    assert len(found) == len({p for p, _ in rows}) and not wrong
+
+
 def test_empty_tables(nothing, spark, tmp_path):
     definition = tokenizer_file("byte_bpe_50k.json")
     notices = spark.createDataFrame(licences.NOTICES, licences.NOTICE_SCHEMA)
