@@ -1,9 +1,9 @@
 """Personal data in texts, and the words around it that give it away.
 
 Patterns find addresses and numbers. Then the corpus tells which words disclose
-them: a word whose appearance on a line carries nearly all the information of
-a protected value is sanitised wherever it stands next to that value. All work
-is done by Spark's own functions.
+them: a word whose appearance tells nearly for certain that a protected value
+stands on one of the lines around it is sanitised in all documents. All work is
+done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WORD = r"\p{L}{4,}"
+#: So many lines above and below a value can hold words that disclose it.
+NEAR = 2
+#: Surroundings differ if the value's own line or so many lines above and below it differ: more than a signature has.
+APART = 5
+#: Up to so many disclosing words are sent to every executor.
+FEW_WORDS = 1_000_000
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -62,58 +68,95 @@ def find_spans(text: Column, pattern: Column | str, valid=lambda match: F.lit(Tr
     return F.when(text.rlike(pattern) if not isinstance(pattern, Column) else F.rlike(text, pattern), found).otherwise(none)
 
 
+def _without_addresses(text: Column) -> Column:
+    """The text without e-mail addresses, the only protected values with letters."""
+    return F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+
+
 def _surroundings(text: Column, spans: Column) -> Column:
-    """Each found value with the rest of its line: what stands before it and after it."""
+    """Each found value with the lines around it, the number of the first of them, and a hash of its surroundings."""
 
     def around(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        before = F.substring_index(F.substring(text, F.lit(1), span["start"]), "\n", -1)
-        after = F.substring_index(F.substring(text, span["end"] + 1, F.length(text)), "\n", 1)
-        return F.array(
-            F.struct(value.alias("entity"), (span["start"] - F.length(before)).alias("at"), before.alias("words")),
-            F.struct(value.alias("entity"), span["end"].alias("at"), after.alias("words")),
-        )
+        head = F.substring(text, F.lit(1), span["start"])
+        tail = F.substring(text, span["end"] + 1, F.length(text))
+
+        def lines(n: int) -> Column:
+            around = F.concat(F.substring_index(head, "\n", -n - 1), F.lit(" "), F.substring_index(tail, "\n", n + 1))
+            return _without_addresses(around)
+
+        before = F.substring_index(head, "\n", -NEAR - 1)
+        above = F.substring(head, F.lit(1), F.length(head) - F.length(before))
+        first = F.length(above) - F.length(F.replace(above, F.lit("\n"), F.lit("")))
+        around = F.xxhash64(lines(0), lines(APART))
+        return F.struct(value.alias("entity"), first.alias("first"), lines(NEAR).alias("lines"), around.alias("around"))
+
+    return F.transform(spans, around)
+
 
-    return F.flatten(F.transform(spans, around))
+def _words_by_line(text: Column) -> Column:
+    lines = F.split(_without_addresses(text), "\n")
+    return F.flatten(F.transform(lines, lambda x: F.array_distinct(F.regexp_extract_all(x, F.lit(WORD), F.lit(0)))))
 
 
 def disclosing_words(contexts: DataFrame, docs: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
     """Pairs of a protected value and a word that reveals it: (``entity``, ``word``).
 
-    A line is the unit of co-occurrence. A word discloses a value if their
-    pointwise mutual information is at least ``disclosure`` times the value's
-    own information, and if they share ``support`` different lines, so that
-    copies of one text prove nothing.
+    ``contexts`` has the surroundings of each value. A word and a value meet on
+    every line with the word that is at most ``NEAR`` lines from the value. The
+    word discloses the value if their pointwise mutual information is at least
+    ``disclosure`` times the information that the value is near, and if they
+    meet on ``support`` lines that differ in text or surroundings, so that
+    copies of one text prove nothing. For the same reason, values with fewer than
+    ``support`` different surroundings are left out.
     """
-    words = F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(WORD), F.lit(0))))
-    seen = contexts.select("doc_id", "entity", "at", F.xxhash64("words").alias("line"), words.alias("word"))
+    often = contexts.groupBy("entity").agg(F.count_distinct("around").alias("n")).where(F.col("n") >= support)
+    near = (
+        contexts.join(often.select("entity"), "entity")
+        .select("doc_id", "entity", "first", "around", F.posexplode(F.split("lines", "\n")).alias("line", "said"))
+        .groupBy("doc_id", "entity", (F.col("first") + F.col("line")).alias("line"))
+        .agg(F.min("around").alias("around"), F.min("said").alias("said"))
+    )
+    entities = near.groupBy("entity").agg(F.count("*").alias("n_near"))
+    words = F.explode(F.array_distinct(F.regexp_extract_all("said", F.lit(WORD), F.lit(0))))
     pairs = (
-        seen.groupBy("entity", "word")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("line").alias("n_lines"))
-        .where(F.col("n_lines") >= support)
+        near.select("entity", F.xxhash64("around", "said").alias("place"), words.alias("word"))
+        .groupBy("entity", "word")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("place").alias("n_places"))
+        .where(F.col("n_places") >= support)
     )
-    entities = contexts.groupBy("entity").agg((F.count("*") / 2).alias("n_entity"))
-    lines = F.split("text", "\n")
-    by_line = F.flatten(F.transform(lines, lambda x: F.array_distinct(F.regexp_extract_all(x, F.lit(WORD), F.lit(0)))))
-    totals = docs.select(F.explode(by_line).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
-    size = docs.agg(F.sum(F.size(lines)).cast("double").alias("n"))
-    n = size.first()["n"] or 1.0
-    shared = F.log(F.col("n_both") * n / (F.col("n_word") * F.col("n_entity")))
+    totals = docs.select(F.explode(_words_by_line(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    n = docs.agg(F.sum(F.size(F.split("text", "\n"))).cast("double").alias("n")).first()["n"] or 1.0
+    shared = F.log(F.col("n_both") * n / (F.col("n_word") * F.col("n_near")))
     return (
         pairs.join(totals, "word")
         .join(entities, "entity")
-        .where(shared >= disclosure * F.log(F.lit(n) / F.col("n_entity")))
+        .where(shared >= disclosure * F.log(F.lit(n) / F.col("n_near")))
         .select("entity", "word")
     )
 
 
+def find_words(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Where the texts have any of the words, outside of addresses: (``doc_id``, ``term``)."""
+    words = words.select("word").distinct().checkpoint()
+    words = F.broadcast(words) if words.count() <= FEW_WORDS else words
+    said = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(_without_addresses(F.col("text")), F.lit(WORD), F.lit(0)))).alias("word"))
+    holders = said.join(words, "word", "left_semi").groupBy("doc_id").agg(F.array_join(F.collect_set("word"), "|").alias("words"))
+    # An address is matched as a whole, so that no word is found within it.
+    pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
+    return docs.join(holders, "doc_id").select(
+        "doc_id", find_spans(F.col("text"), pattern, lambda match: ~F.contains(match, F.lit("@"))).alias("term")
+    )
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
     """Find personal data in every whole text.
 
     Returns ``doc_id`` and, for each kind of ``PATTERNS`` and for ``term``, an
     array of ``start`` and ``end`` in characters, ordered by start. IP parts are
     at most 255, cards pass the Luhn check, phones have 8 to 15 digits. ``term``
-    holds words that disclose a value on their line (see ``disclosing_words``).
+    holds the words that disclose a value anywhere (see ``disclosing_words``),
+    wherever they stand.
     A null or empty text has none. Rows without a ``doc_id`` are left out; other
     columns are ignored.
     """
@@ -126,13 +169,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, support: int =
     found = found.select("doc_id", *PATTERNS, _surroundings(text, F.concat(*PATTERNS)).alias("around")).checkpoint()
     contexts = found.select("doc_id", F.inline("around"))
     telling = disclosing_words(contexts, docs, disclosure, support)
-    named = contexts.join(telling, "entity").where(F.contains("words", "word"))
-    terms = named.select(
-        "doc_id",
-        "at",
-        F.explode(find_spans(F.col("words"), F.concat(F.lit(r"(?<!\p{L})"), "word", F.lit(r"(?!\p{L})")))).alias("span"),
-    ).select("doc_id", (F.col("at") + F.col("span.start")).alias("start"), (F.col("at") + F.col("span.end")).alias("end"))
-    terms = terms.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("term"))
+    terms = find_words(docs, telling)
     return found.drop("around").join(terms, "doc_id", "left").withColumn("term", F.coalesce("term", F.array().cast(_SPANS)))
 
 

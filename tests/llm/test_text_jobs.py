@@ -188,6 +188,16 @@ def test_personal_data_and_its_words(spark):
     assert clean[1].startswith("Ask kindly [TERM] at [EMAIL] now\n") and clean[4] is None and clean[None] == "x@y.z"
 
 
+def test_names_near_an_address_are_found_everywhere(spark):
+    """Names above an address disclose it, also in texts without the address. All persons here are invented."""
+    rows = [(i, " ".join(prose(i, 9)) + "\nVera Zebrafink\nSales\nvera@mail.example.com") for i in range(4)]
+    rows += [(4, "Then Zebrafink called."), (5, "\n".join("Sales of " + " ".join(prose(50 + i, 5)) for i in range(90)))]
+    rows += [(i, "one text\nOld Quagga\nq@mail.example.com") for i in range(6, 12)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: [rows[r.doc_id][1][s.start : s.end] for s in r.term] for r in found}
+    assert terms == {i: ["Vera", "Zebrafink"] if i < 4 else ["Zebrafink"] if i == 4 else [] for i in range(12)}
+
+
 def test_grades_separate_held_out_texts():
     rng = np.random.default_rng(3)
     make = grading.TextFeatures()
