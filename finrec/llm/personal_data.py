@@ -21,7 +21,7 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-WORD = r"\p{L}{4,}"
+WORD = r"\p{L}+"
 #: So many lines above and below a value can hold words that disclose it.
 NEAR = 2
 #: Surroundings differ if the value's own line or so many lines above and below it differ: more than a signature has.

@@ -174,7 +174,7 @@ def test_personal_data_and_its_words(spark):
     """All persons, addresses and numbers here are invented."""
     lines = [f"Ask {w} Zebrafink at ann.b@mail.example.com now" for w in ("kindly", "today", "again", "maybe")]
     rows = [(1, "\n".join(lines)), (2, "ip 10.0.0.300 or 10.0.0.30, card 4111 1111 1111 1111, not 4111111111111112"), (3, "é +44 20 7946 0958.")]
-    rows += [(4, None), (5, ""), (6, "\n".join(["now then " + " ".join(prose(i, 5)) for i in range(60)])), (7, "1" * 20_000)]
+    rows += [(4, None), (5, ""), (6, "\n".join(["now then Ask at " + " ".join(prose(i, 5)) for i in range(60)])), (7, "1" * 20_000)]
     table = spark.createDataFrame([(i, t, 1, 1, "b") for i, t in rows] + [(None, "x@y.z", 1, 1, "b")], SCHEMA)
     found = personal_data.find_personal_data(table)
     got = {r.doc_id: r for r in found.collect()}
@@ -190,12 +190,12 @@ def test_personal_data_and_its_words(spark):
 
 def test_names_near_an_address_are_found_everywhere(spark):
     """Names above an address disclose it, also in texts without the address. All persons here are invented."""
-    rows = [(i, " ".join(prose(i, 9)) + "\nVera Zebrafink\nSales\nvera@mail.example.com") for i in range(4)]
+    rows = [(i, " ".join(prose(i, 9)) + "\nKim Zebrafink\nSales\nkim@mail.example.com") for i in range(4)]
     rows += [(4, "Then Zebrafink called."), (5, "\n".join("Sales of " + " ".join(prose(50 + i, 5)) for i in range(90)))]
     rows += [(i, "one text\nOld Quagga\nq@mail.example.com") for i in range(6, 12)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     terms = {r.doc_id: [rows[r.doc_id][1][s.start : s.end] for s in r.term] for r in found}
-    assert terms == {i: ["Vera", "Zebrafink"] if i < 4 else ["Zebrafink"] if i == 4 else [] for i in range(12)}
+    assert terms == {i: ["Kim", "Zebrafink"] if i < 4 else ["Zebrafink"] if i == 4 else [] for i in range(12)}
 
 
 def test_grades_separate_held_out_texts():
