@@ -64,7 +64,7 @@ def _signed_lines(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.Reco
         )
 
 
-def kept_lines(docs: DataFrame, n: int = 8, threshold: float = 0.8) -> DataFrame:
+def kept_lines(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """The lines that stay: (``doc_id``, ``line``), numbered from 0 within the text.
 
     The first line of each component stays, by ``doc_id`` and position. Lines
@@ -105,7 +105,7 @@ def _line_sets(rows: list[bytes], n: int) -> list[np.ndarray]:
     return [np.unique(windows[a:b]) for a, b in zip(start, end, strict=True)]
 
 
-def dedup_lines(docs: DataFrame, n: int = 8, threshold: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one line of each set of lines whose ``n``-character shingles are alike.
 
     Returns every row and column of ``docs`` with the repeated lines cut out of

@@ -94,6 +94,13 @@ def test_fuzzy_lines(spark):
     assert got[4] == (None, 0) and got[5] == ("", 0) and got[None] == ("first", 0)
 
 
+def test_short_lines_that_differ_in_one_character(spark):
+    lines = [" ".join(prose(i, 20))[:60] for i in range(20)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(x[:30] + "#" + x[31:] for x in lines))]
+    got = {r.doc_id: r.n_removed for r in fuzzy_lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 20}
+
+
 def test_best_fit_is_that_of_single_pieces():
     rng = random.Random(5)
     lengths = sorted((rng.randint(1, 64) for _ in range(3000)), reverse=True)
