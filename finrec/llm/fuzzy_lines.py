@@ -22,7 +22,8 @@ from finrec.llm.verify import verified_links
 from finrec.llm.words import mix, text_blocks, whole_texts, window_hashes
 from finrec.sources.storage import ensure_checkpoint_dir
 
-BANDS, ROWS = 9, 4
+#: Of the pairs at a similarity of 0.8, 0.08 % share no band. Bands of four values would link many lines that are not alike.
+BANDS, ROWS = 18, 5
 
 
 def char_windows(lines: list[str], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

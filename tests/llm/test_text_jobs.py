@@ -101,6 +101,10 @@ def test_short_lines_that_differ_in_one_character(spark):
     assert got == {1: 0, 2: 20}
 
 
+def test_bands_miss_few_lines_at_the_threshold():
+    assert (1 - 0.8**fuzzy_lines.ROWS) ** fuzzy_lines.BANDS < 0.001
+
+
 def test_best_fit_is_that_of_single_pieces():
     rng = random.Random(5)
     lengths = sorted((rng.randint(1, 64) for _ in range(3000)), reverse=True)
