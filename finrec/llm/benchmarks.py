@@ -60,13 +60,25 @@ def _piece_automaton(items: tuple[str, ...], edits: float) -> ahocorasick.Automa
     return automaton
 
 
-def items_in(text: str, items: tuple[str, ...], edits: float) -> dict[int, int]:
-    """The items that ``text`` holds within their edit budgets, with their distances."""
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across the borders of the part."""
+    return not (text[max(0, start - 1) : start + 1].isalnum() and start > 0) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
+def items_in(text: str, items: tuple[str, ...], edits: float, least_chars: int = 0) -> dict[int, int]:
+    """The items that ``text`` holds within their edit budgets, with their distances.
+
+    Items with fewer than ``least_chars`` characters must be there unchanged, as whole words.
+    """
     found: dict[int, int] = {}
     tried: dict[int, list[int]] = {}
     for end, pieces in _piece_automaton(items, edits).iter(text):
         for i, offset in pieces:
             item, start = items[i], end + 1 - offset
+            if len(item) < least_chars:
+                if text.startswith(item, max(0, start)) and start >= 0 and _stands_alone(text, start, start + len(item)):
+                    found[i] = 0
+                continue
             budget = int(len(item) * edits)
             if found.get(i) == 0 or any(abs(start - s) <= budget for s in tried.get(i, ())):
                 continue
@@ -78,11 +90,11 @@ def items_in(text: str, items: tuple[str, ...], edits: float) -> dict[int, int]:
     return found
 
 
-def _blocks(benchmark: DataFrame, least_chars: int, block_chars: int) -> Iterator[tuple[list[int], tuple[str, ...]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int], tuple[str, ...]]]:
     ids, items, size = [], [], 0
     for row in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
         item = plain(row["text"])
-        if len(item) >= least_chars:
+        if item:
             ids.append(row["item_id"])
             items.append(item)
             size += len(item)
@@ -100,21 +112,21 @@ def benchmark_matches(
     An item may differ in up to ``edits`` times its length in characters, after
     lower-casing and joining white space. Returns one row per pair found:
     ``doc_id``, ``item_id`` and ``distance``. Items with fewer than
-    ``least_chars`` characters prove nothing and are passed over, as are null
-    items, null and empty texts, and rows without an id; other columns are
-    ignored. Items go out to the tasks in blocks of ``block_chars``, with a
+    ``least_chars`` characters count only unchanged and as whole words. Null and
+    blank items, null and empty texts, and rows without an id are passed over;
+    other columns are ignored. Items go out to the tasks in blocks of ``block_chars``, with a
     pass over the documents for each, so a large benchmark needs no more memory.
     """
     docs = whole_texts(docs)
     found = None
-    for ids, items in _blocks(benchmark, least_chars, block_chars):
+    for ids, items in _blocks(benchmark, block_chars):
 
         def search(batches: Iterable[pa.RecordBatch], ids=ids, items=items) -> Iterator[pa.RecordBatch]:
             for rows, texts in text_blocks(batches):
                 out = [
                     {"doc_id": doc_id, "item_id": ids[i], "distance": distance}
                     for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts, strict=True)
-                    for i, distance in items_in(plain(text.decode()), items, edits).items()
+                    for i, distance in items_in(plain(text.decode()), items, edits, least_chars).items()
                 ]
                 if out:
                     yield pa.RecordBatch.from_pylist(

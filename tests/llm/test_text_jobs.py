@@ -169,6 +169,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmarks.benchmark_matches(table, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    rows = [(1, "Q: What is  2 + 2?"), (2, "what is 2 + 3?"), (3, "an art"), (4, "a start"), (5, "arts")]
+    items = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "art"), (3, " ")], "item_id long, text string")
+    found = benchmarks.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0), (3, 2, 0)]
+
+
 def test_least_distance_equals_dynamic_programming():
     rng = random.Random(6)
     for _ in range(200):
