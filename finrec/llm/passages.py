@@ -1,11 +1,10 @@
-"""Removal of passages that an earlier document holds, by relative Lempel-Ziv parsing.
-
-The corpus serves as its own reference, in blocks. Each block has an index of
-all its word windows; together the indexes are dealt out by window, so that
-every document is parsed against every block without meeting its text. A parse
-takes the longest run of words found in the reference as one factor. Runs are
-followed through every window position, so a factor that ends where another
-source takes over does not hide a match across the border.
+"""Removal of passages that an earlier document holds.
+
+A passage is made up of windows of ``n`` words that stand in earlier documents.
+The windows of all documents are hashed and dealt out by hash,
+so that each is matched against the whole corpus without texts meeting. Windows
+found that touch or overlap make up one passage, also where its parts come from
+different documents.
 """
 
 from __future__ import annotations
@@ -114,9 +113,9 @@ def _by_document(table: pa.Table) -> pa.Table:
 
 
 def factors(found: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the factors, in words, from the window positions found in the reference.
+    """Start and end, in words, of the passages that the windows found in earlier documents cover.
 
-    Factors that touch or overlap are one span.
+    Windows that touch or overlap are one passage.
     """
     covered = np.zeros(len(found) + n, np.int64)
     np.add.at(covered, np.flatnonzero(found), 1)
