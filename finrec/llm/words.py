@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = 0x9E3779B97F4A7C15
@@ -36,8 +36,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def whole_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have a ``doc_id``.
+def whole_texts(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``doc_id``, ``text`` and further ``columns`` of the rows that have a ``doc_id``.
 
     Spark passes texts to Python in batches of up to 64 MB, of which a worker and
     its executor each hold several. This lowers the session's setting to 4 MB,
@@ -46,7 +46,7 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     conf = docs.sparkSession.conf
     if conf.get(BATCH_SETTING) in (None, "67108864b", "64MB"):
         conf.set(BATCH_SETTING, "4m")
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text", *columns).where("doc_id is not null")
 
 
 def text_blocks(
