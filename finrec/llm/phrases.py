@@ -3,8 +3,9 @@
 Mining follows the partition method. The corpus is dealt into a few shards. A
 phrase with enough occurrences in all must reach its share of them in at least one
 shard, so the phrases that are frequent somewhere are all that need to be
-counted everywhere. Both searches run on 64-bit hashes; the counts that
-decide are those of the phrases themselves. Between the steps only bit maps of
+counted everywhere. Pairs of words come first, as longer phrases consist of
+frequent pairs. These searches run on 64-bit hashes; the counts that decide are
+those of the phrases themselves. Between the steps only bit maps of
 a fixed size leave the executors. They let some rare phrases through, which
 costs time and never changes a count.
 """
@@ -30,6 +31,23 @@ MOST_WORDS = 4
 COUNTED = "lang string, phrase string, size int, n long"
 
 
+class KeyFilter:
+    """A bit map of 64-bit keys that passes all of them and few others."""
+
+    def __init__(self, keys: DataFrame, bits: int):
+        """``keys`` has one column ``key``; the map has ``2 ** bits`` bits and as many bytes go to Spark's driver at most."""
+        slot = F.shiftrightunsigned("key", 64 - bits)
+        cells = keys.select(F.shiftright(slot, 6).alias("cell"), slot.bitwiseAND(63).cast("int").alias("bit"))
+        found = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+        self.bits = bits
+        self.cells = np.zeros(1 << (bits - 6), np.uint64)
+        self.cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - self.bits)
+        return (self.cells[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 @dataclass
 class Words:
     """The words of some texts: a hash of each with its language, and how many follow in its piece, itself included."""
@@ -40,10 +58,15 @@ class Words:
     hashes: np.ndarray
     left: np.ndarray
 
-    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where phrases of ``size`` words start, and their hashes."""
+    def phrases(self, size: int, pairs: KeyFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases of ``size`` words start, and their hashes; only those whose words are all joined by ``pairs``."""
         hashes = self.hashes if size == 1 else window_hashes(self.hashes, size)
-        start = np.flatnonzero(self.left[: len(hashes)] >= size)
+        ok = self.left[: len(hashes)] >= size
+        if pairs:
+            joined = pairs(window_hashes(self.hashes, 2))
+            for i in range(size - 1):
+                ok &= joined[i : i + len(ok)]
+        start = np.flatnonzero(ok)
         return start, hashes[start]
 
     def counted(self, start: np.ndarray, hashes: np.ndarray, size: int) -> pa.RecordBatch:
@@ -71,23 +94,6 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield rows, Words(b" ".join(pieces).split(), langs, lang_of, mix(hashes ^ seeds[lang_of]), left)
 
 
-class KeyFilter:
-    """A bit map of 64-bit keys that passes all of them and few others."""
-
-    def __init__(self, keys: DataFrame, bits: int):
-        """``keys`` has one column ``key``; the map has ``2 ** bits`` bits and as many bytes go to Spark's driver at most."""
-        slot = F.shiftrightunsigned("key", 64 - bits)
-        cells = keys.select(F.shiftright(slot, 6).alias("cell"), slot.bitwiseAND(63).cast("int").alias("bit"))
-        found = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-        self.bits = bits
-        self.cells = np.zeros(1 << (bits - 6), np.uint64)
-        self.cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - self.bits)
-        return (self.cells[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _only(words: Words, known: KeyFilter) -> Words:
     """End the pieces at words that ``known`` does not pass."""
     ok = known(words.hashes)
@@ -98,7 +104,7 @@ def _only(words: Words, known: KeyFilter) -> Words:
     return words
 
 
-def frequent_phrases(docs: DataFrame, support: int = 30, shards: int = 10, filter_bits: int = 26) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, support: int = 30, shards: int = 5, filter_bits: int = 26) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of up to four words with at least ``support`` occurrences.
 
     Returns (``lang``, ``phrase``, ``size``, ``n``) and the number of all words
@@ -130,23 +136,29 @@ def frequent_phrases(docs: DataFrame, support: int = 30, shards: int = 10, filte
 
     known = KeyFilter(frequent.select("lang", F.col("phrase").alias("text")).mapInArrow(keys, "key long"), filter_bits)
 
-    def mined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words in _words(batches):
-            words = _only(words, known)
-            found = np.concatenate([words.phrases(size)[1] for size in range(2, MOST_WORDS + 1)])
-            key, n = np.unique(found, return_counts=True)
-            shard = np.full(len(key), rows.column("shard")[0].as_py(), np.int32)
-            yield pa.RecordBatch.from_pydict({"shard": shard, "key": key.view(np.int64), "n": n})
+    def likely(sizes: range, pairs: KeyFilter | None = None) -> KeyFilter:
+        """Phrases that have their share of ``support`` in a shard; of those with likely ``pairs`` only, if given."""
+
+        def mined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, words in _words(batches):
+                words = _only(words, known)
+                found = np.concatenate([words.phrases(size, pairs)[1] for size in sizes])
+                key, n = np.unique(found, return_counts=True)
+                shard = np.full(len(key), rows.column("shard")[0].as_py(), np.int32)
+                yield pa.RecordBatch.from_pydict({"shard": shard, "key": key.view(np.int64), "n": n})
+
+        local = texts.mapInArrow(mined, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
+        return KeyFilter(local.where(f"n >= {-(-int(support) // shards)}").select("key"), filter_bits)
 
-    local = texts.mapInArrow(mined, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    likely = KeyFilter(local.where(f"n >= {-(-int(support) // shards)}").select("key"), filter_bits)
+    pairs = likely(range(2, 3))
+    longer = likely(range(3, MOST_WORDS + 1), pairs)
 
     def recounted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _words(batches):
             words = _only(words, known)
             for size in range(2, MOST_WORDS + 1):
-                start, hashes = words.phrases(size)
-                wanted = likely(hashes)
+                start, hashes = words.phrases(size, pairs)
+                wanted = longer(hashes) if size > 2 else slice(None)
                 yield words.counted(start[wanted], hashes[wanted], size)
 
     phrases = texts.mapInArrow(recounted, COUNTED).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
@@ -183,7 +195,7 @@ def scored_phrases(frequent: DataFrame) -> DataFrame:
     )
 
 
-def top_phrases(docs: DataFrame, support: int = 30, most: int = 2000, shards: int = 10) -> DataFrame:
+def top_phrases(docs: DataFrame, support: int = 30, most: int = 2000, shards: int = 5) -> DataFrame:
     """The ``most`` best phrases of each language, with ``n``, all its words, and their ``rank`` from 1."""
     frequent, totals = frequent_phrases(docs, support, shards)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
