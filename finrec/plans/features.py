@@ -526,7 +526,7 @@ def customer_features_daily(
     """Write the day's feature table (replacing that day's rows) and return it."""
     root = output_root or table_root(spark, base_dir, FEATURE_TABLE)
     base_date = audit_values(run_ts)["base_date"]
-    write_snapshot(build_features(Sources(spark, base_dir), as_of), root, base_date)
+    write_snapshot(build_features(Sources(spark, base_dir), as_of), root, base_date, base_dir)
     return read_features(spark, base_dir, run_ts, root)
 
 

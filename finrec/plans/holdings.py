@@ -362,6 +362,8 @@ CSV_OPTIONS = {
     # empty string rather than as null.
     "nullValue": "\\N",
     "encoding": "UTF-8",
+    # Names may hold line breaks.
+    "multiLine": "true",
 }
 
 

@@ -14,6 +14,11 @@ inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +36,7 @@ from finrec.config import (
 from finrec.functions.dates import audit_columns, audit_values, parse_day
 from finrec.plans.features import CUSTOMER_FEATURES_SQL, FEATURE_TABLE, build_features, read_features
 from finrec.plans.popularity import qualifying_rows
-from finrec.sources.storage import read_snapshot, snapshot_complete, table_root, write_snapshot
+from finrec.sources.storage import extract_root, read_snapshot, snapshot_is_of, table_root, write_snapshot
 from finrec.sources.tables import Sources
 
 # Fixed grid centres: k points evenly spaced on the diagonal of the unit
@@ -45,12 +50,17 @@ DEBT_COLUMNS = ["max_loan", "avg_loan", "prepay_aset", "cad_loan"]
 def feature_table(spark: SparkSession, base_dir: str, as_of: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The day's feature table, building and writing it first when it is missing.
 
-    Ages are as of the run date unless ``as_of`` is given.
+    The daily run's table serves only if it was made from this extract;
+    otherwise the extract gets a feature table of its own. Ages are as of the
+    run date unless ``as_of`` is given.
     """
-    root = table_root(spark, base_dir, FEATURE_TABLE)
     base_date = audit_values(run_ts)["base_date"]
-    if not snapshot_complete(spark, root, base_date):
-        write_snapshot(build_features(Sources(spark, base_dir), as_of or parse_day(run_ts).strftime("%Y-%m-%d")), root, base_date)
+    root = table_root(spark, base_dir, FEATURE_TABLE)
+    if not snapshot_is_of(spark, root, base_date, base_dir):
+        root = f"{extract_root(spark, base_dir)}/tables/{FEATURE_TABLE}"
+        if not snapshot_is_of(spark, root, base_date, base_dir):
+            day = as_of or parse_day(run_ts).strftime("%Y-%m-%d")
+            write_snapshot(build_features(Sources(spark, base_dir), day), root, base_date, base_dir)
     return read_features(spark, base_dir, run_ts, root)
 
 
@@ -120,7 +130,7 @@ def fit_centres(
     seed: int = KMEANS_SEED,
     max_iter: int = KMEANS_MAX_ITER,
     tol: float = KMEANS_TOL,
-    refine_tol: float = 1e-6,
+    refine_tol: float = 1e-4,
 ) -> list[list[float]]:
     """k-means centres of the scaled features (k-means|| start, Euclidean).
 
@@ -130,15 +140,13 @@ def fit_centres(
     mean of its members to that precision and the partition is converged.
     Raises if ``max_iter`` steps do not get there.
     """
-    vectors = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(scaled).select("features")
-    vectors.persist()
+    held = scaled.is_cached
+    if not held:
+        scaled.persist()
     try:
+        vectors = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(scaled).select("features")
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||").fit(vectors)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
-    finally:
-        vectors.unpersist()
-    scaled.persist()
-    try:
         for _ in range(max_iter):
             means = _means(scaled, centres)
             empty = [j for j in range(len(centres)) if j not in means]
@@ -159,10 +167,84 @@ def fit_centres(
         else:
             raise RuntimeError(f"k-means did not converge within {max_iter} steps")
     finally:
-        scaled.unpersist()
+        if not held:
+            scaled.unpersist()
     return centres
 
 
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
+
+
+def mean_silhouettes(scaled: DataFrame, choices: dict[int, list[list[float]]]) -> dict[int, float]:
+    """The mean silhouette of all customers for each choice of centres.
+
+    Distances are squared Euclidean ones, so a customer's mean distance to the
+    members of a segment follows from the segment's size, sum and sum of
+    squares. Two passes over the customers are enough for all choices, and no two
+    customers are ever compared.
+    """
+    books = {k: np.array(c, np.float64) for k, c in choices.items()}
+    rows = scaled.select(*FEATURE_COLUMNS)
+
+    def batches_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns])
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points in batches_of(batches):
+            terms = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
+            for k, book in books.items():
+                segment = _squared_distances(points, book).argmin(axis=1)
+                sums = np.stack([np.bincount(segment, t, len(book)) for t in terms.T], axis=1)
+                at = np.indices(sums.shape).reshape(2, -1)
+                yield pa.RecordBatch.from_pydict({"k": np.full(sums.size, k), "segment": at[0], "term": at[1], "total": sums.ravel()})
+
+    totals = {k: np.zeros((len(book), len(FEATURE_COLUMNS) + 2)) for k, book in books.items()}
+    for row in rows.mapInArrow(summed, "k long, segment long, term long, total double").groupBy("k", "segment", "term").agg(F.sum("total").alias("total")).collect():
+        totals[row["k"]][row["segment"], row["term"]] = row["total"]
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points in batches_of(batches):
+            row, squares = np.arange(len(points)), (points**2).sum(axis=1)[:, None]
+            for k, book in books.items():
+                own = _squared_distances(points, book).argmin(axis=1)
+                n, of_squares, sums = totals[k][:, 0], totals[k][:, 1], totals[k][:, 2:]
+                apart = np.maximum(squares * n - 2 * points @ sums.T + of_squares, 0)
+                a = apart[row, own] / np.maximum(n[own] - 1, 1)
+                others = np.where(n > 0, apart / np.maximum(n, 1), np.inf)
+                others[row, own] = np.inf
+                b = others.min(axis=1)
+                larger = np.maximum(a, b)
+                value = np.where((n[own] > 1) & (larger > 0) & np.isfinite(b), (b - a) / np.where(larger > 0, larger, 1), 0)
+                yield pa.RecordBatch.from_pydict({"k": [k], "total": [float(value.sum())], "n": [len(points)]})
+
+    found = rows.mapInArrow(scored, "k long, total double, n long").groupBy("k").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    return {r["k"]: r["mean"] for r in found.collect()}
+
+
+def segment_count_choice(
+    spark: SparkSession, base_dir: str, counts: Sequence[int] = range(2, 11), seed: int = KMEANS_SEED
+) -> DataFrame:
+    """Centres and mean silhouette for each number of segments, with the best number marked.
+
+    Numbers above that of the distinct customers' features have no row. The
+    fits run side by side over one cached copy of the scaled features.
+    """
+    scaled = scale_features(feature_table(spark, base_dir)).persist()
+    try:
+        distinct = scaled.select(*FEATURE_COLUMNS).distinct().limit(max(counts)).count()
+        possible = [k for k in counts if k <= distinct]
+        with ThreadPoolExecutor(4) as pool:
+            choices = dict(zip(possible, pool.map(lambda k: fit_centres(scaled, k, seed), possible), strict=True))
+        found = mean_silhouettes(scaled, choices) if choices else {}
+    finally:
+        scaled.unpersist()
+    best = max(possible, key=lambda k: (found[k], -k), default=None)
+    rows = [(k, choices[k], found[k], k == best) for k in possible]
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, silhouette double, chosen boolean")
+
+
 def kmeans_segments(spark: SparkSession, base_dir: str, k: int = KMEANS_K, seed: int = KMEANS_SEED) -> DataFrame:
     """Segment centres of the scaled features with their sizes."""
     scaled = scale_features(feature_table(spark, base_dir))

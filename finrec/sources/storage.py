@@ -12,11 +12,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Prefix of an extract address that names a database of catalogue tables instead of a folder.
+CATALOG = "catalog:"
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -60,9 +64,28 @@ def dataset_root(spark: SparkSession, base_dir: str) -> str:
     """
     if spark.conf.get("finrec.output.dir", None):
         return f"{shared_root(spark)}/finrec"
-    path, system = _hadoop_path(spark, base_dir)
-    digest = hashlib.sha1(system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/finrec/{digest}"
+    return extract_root(spark, base_dir)
+
+
+def extract_digest(spark: SparkSession, base_dir: str) -> str:
+    """A short digest of an extract's full address.
+
+    For catalogue tables (``catalog:<database>``) it covers where their present
+    data lies, so it changes with every load.
+    """
+    if base_dir.startswith(CATALOG):
+        tables = spark.sql(f"SHOW TABLE EXTENDED IN `{base_dir.removeprefix(CATALOG)}` LIKE '*'").collect()
+        places = sorted(line for t in tables for line in t["information"].split("\n") if line.startswith("Location:"))
+        address = "\n".join([base_dir, *places])
+    else:
+        path, system = _hadoop_path(spark, base_dir)
+        address = system.makeQualified(path).toString()
+    return hashlib.sha1(address.encode("utf-8")).hexdigest()[:12]
+
+
+def extract_root(spark: SparkSession, base_dir: str) -> str:
+    """A folder for what belongs to the extract under ``base_dir`` alone."""
+    return f"{shared_root(spark)}/finrec/{extract_digest(spark, base_dir)}"
 
 
 def table_root(spark: SparkSession, base_dir: str, table_name: str) -> str:
@@ -81,6 +104,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    hpath, fs = _hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return "\n".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name as a whole. Fails if there is one already."""
+    target, fs = _hadoop_path(spark, path)
+    draft, _ = _hadoop_path(spark, f"{target.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table of part files) rather than one file."""
     hpath, fs = _hadoop_path(spark, path)
@@ -96,16 +141,26 @@ def snapshot_complete(spark: SparkSession, root: str, base_date: str) -> bool:
     return path_exists(spark, f"{partition_path(root, base_date)}/_SUCCESS")
 
 
-def write_snapshot(df: DataFrame, root: str, base_date: str) -> None:
+def snapshot_is_of(spark: SparkSession, root: str, base_date: str, base_dir: str) -> bool:
+    """Whether the snapshot for ``base_date`` is complete and was made from the extract under ``base_dir``."""
+    return path_exists(spark, f"{partition_path(root, base_date)}/_extract-{extract_digest(spark, base_dir)}")
+
+
+def write_snapshot(df: DataFrame, root: str, base_date: str, base_dir: str | None = None) -> None:
     """Replace the rows of one ``base_date`` partition of a result table.
 
     The partition folder is overwritten as a whole, so a rerun replaces that
     day's rows, an empty result leaves the day empty, and other days are not
     touched. (Dynamic partition overwrite would keep a day's old rows when the
     new result is empty, which is why the partition is addressed directly.)
+    With ``base_dir``, the finished snapshot is marked as made from that extract.
     """
     out = df.drop("base_date") if "base_date" in df.columns else df
     out.write.mode("overwrite").parquet(partition_path(root, base_date))
+    if base_dir:
+        spark = df.sparkSession
+        marker, fs = _hadoop_path(spark, f"{partition_path(root, base_date)}/_extract-{extract_digest(spark, base_dir)}")
+        fs.create(marker).close()
 
 
 def append_rows(df: DataFrame, root: str, partition_cols: list[str] | None = None) -> None:

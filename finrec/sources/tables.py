@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finrec.sources.schemas import SCHEMAS
+from finrec.sources.storage import CATALOG
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -18,9 +19,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one source table with its fixed schema."""
+    """Read one source table with its fixed schema.
+
+    ``base_dir`` is a folder of extracts, or ``catalog:<database>`` for the
+    catalogue tables of that database.
+    """
     if name not in SCHEMAS:
         raise KeyError(f"unknown source table: {name}")
+    if base_dir.startswith(CATALOG):
+        return spark.table(f"`{base_dir.removeprefix(CATALOG)}`.`{name}`")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 

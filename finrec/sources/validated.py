@@ -45,9 +45,9 @@ def customer_master_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_pair(spark, base_dir, "customer_master_validated", clean, quarantine)
 
 
-# Open-date value the account system writes for "unknown"; it parses as a
-# calendar date but is not one.
-OPEN_DATE_PLACEHOLDERS = ["11110101"]
+# Open-date values the account system writes for "unknown"; they parse as
+# calendar dates but are not meant as such.
+OPEN_DATE_PLACEHOLDERS = ["11110101", "00010101"]
 
 
 def bank_account_rows(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,7 +173,7 @@ FROM customers WHERE customer_id <> '-'
 """
 
 BANK_ACCOUNTS_CLEAN_SQL = f"""
-SELECT DISTINCT *, CASE WHEN opened_on <> '11110101' THEN {_REAL.format(x="opened_on")} END AS opened_day FROM bank_accounts
+SELECT DISTINCT *, CASE WHEN opened_on NOT IN ('11110101', '00010101') THEN {_REAL.format(x="opened_on")} END AS opened_day FROM bank_accounts
 WHERE customer_id IS NOT NULL AND customer_id <> '-'
 """
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finrec.functions.codes import session_bucket
+from finrec.operators.relational import bounded_broadcast
+from finrec.plans.features import MAX_APP_PAGES
 from finrec.sources.schemas import SCHEMAS
 from finrec.sources.storage import dataset_root, is_directory, path_exists
 from finrec.sources.tables import read_table, table_path
@@ -122,7 +124,7 @@ def page_count_stream(spark: SparkSession, base_dir: str, checkpoint: str | None
     log = stream_source(spark, base_dir, "app_log")
     menu = read_table(spark, base_dir, "app_pages").select("page_id", "category")
     loads = log.where((F.col("action") == "PL") & (F.col("customer_id") != "-")).select("customer_id", "page_id")
-    counts = loads.join(F.broadcast(menu), "page_id").groupBy("customer_id", "category").agg(
+    counts = loads.join(bounded_broadcast(menu, MAX_APP_PAGES), "page_id").groupBy("customer_id", "category").agg(
         F.count(F.lit(1)).alias("visits")
     )
     run_to_completion(counts, lambda b: b.select("customer_id", "category", "visits"), checkpoint, result, "page_category_counts")

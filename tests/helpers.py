@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 from finrec.sources.schemas import SOURCE_TABLES
 
 
+HISTORY_TABLES = ["recommendation_history", "feature_history", "segment_tag_history", "membership_exits"]
+
+
 def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -43,7 +46,7 @@ def make_spark() -> SparkSession:
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in [*SOURCE_TABLES, *HISTORY_TABLES]:
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
