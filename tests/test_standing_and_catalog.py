@@ -48,7 +48,8 @@ def test_failed_or_overtaken_run_leaves_the_table(spark, table):
 
 
 def test_run_dates_in_either_order_give_the_same_table(spark, sf0001, monkeypatch, tmp_path):
-    monkeypatch.setattr(offers, "CFChain", lambda s, d: cf.CFChain(s, d, min_support=dict.fromkeys(CF_GROUP_NAMES, 1)))
+    chain = cf.CFChain(spark, sf0001, min_support=dict.fromkeys(CF_GROUP_NAMES, 20))
+    monkeypatch.setattr(offers, "CFChain", lambda *_: chain)
     tables = []
     for dates in (["2026-12-31 09:30", "2027-01-03 08:00"], ["2027-01-03 08:00", "2026-12-31 09:30", "2026-12-31 09:30"]):
         monkeypatch.setattr(offers, "table_root", lambda *_, n=len(tables): str(tmp_path / str(n)))
