@@ -7,16 +7,17 @@ distributed union-find joins them into components. One line of each stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finrec.llm.graph import connected_components
+from finrec.llm.key_filter import KeyFilter
 from finrec.llm.minhash import signatures
 from finrec.llm.verify import verified_links
 from finrec.llm.words import mix, text_blocks, whole_texts, window_hashes
@@ -38,7 +39,8 @@ def char_windows(lines: list[str], n: int) -> tuple[np.ndarray, np.ndarray, np.n
     return window_hashes(points.astype(np.uint64), n), start, start + np.maximum(1, sizes - n + 1)
 
 
-def _signed_lines(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _visible_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]]:
+    """Document, number and 64-bit id of each line with a visible character, and the lines themselves."""
     for rows, texts in text_blocks(batches):
         doc_ids, numbers, lines = [], [], []
         for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts, strict=True):
@@ -47,55 +49,63 @@ def _signed_lines(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.Reco
                     doc_ids.append(doc_id)
                     numbers.append(number)
                     lines.append(line)
-        if not lines:
-            continue
-        signed = signatures(*char_windows(lines, n), BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
+        if lines:
+            ids = np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64)
+            yield np.array(doc_ids, np.int64), np.array(numbers, np.int32), ids, lines
+
+
+def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, numbers, ids, _ in _visible_lines(batches):
+        yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "line": numbers, "id": ids.view(np.int64)})
+
+
+def _banded(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for _, _, ids, lines in _visible_lines(batches):
+        ids, first = np.unique(ids, return_index=True)
+        signed = signatures(*char_windows([lines[i] for i in first], n), BANDS * ROWS).astype(np.uint64).reshape(-1, BANDS, ROWS)
         bands = mix(signed[:, :, 0] + np.arange(BANDS, dtype=np.uint64))
         for i in range(1, ROWS):
             bands = mix(bands ^ signed[:, :, i])
-        yield pa.RecordBatch.from_pydict(
-            {
-                "doc_id": pa.array(doc_ids, pa.int64()),
-                "line": pa.array(numbers, pa.int32()),
-                "id": np.array([xxhash.xxh3_64_intdigest(x) for x in lines], np.uint64).astype(np.int64),
-                "bands": pa.ListArray.from_arrays(
-                    np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel().astype(np.int64)
-                ),
-            }
-        )
-
-
-def kept_lines(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+        yield pa.RecordBatch.from_pydict({"id": np.repeat(ids, BANDS).view(np.int64), "band": bands.ravel().view(np.int64)})
+
+
+def _wanted_texts(batches: Iterable[pa.RecordBatch], wanted: KeyFilter) -> Iterator[pa.RecordBatch]:
+    for _, _, ids, lines in _visible_lines(batches):
+        ids, first = np.unique(ids, return_index=True)
+        found = np.flatnonzero(wanted(ids))
+        yield pa.RecordBatch.from_pydict({"id": ids[found].view(np.int64), "text": pa.array([lines[i] for i in first[found]], pa.string())})
+
+
+def kept_lines(docs: DataFrame, n: int = 5, threshold: float = 0.8, filter_bits: int = 26) -> DataFrame:
     """The lines that stay: (``doc_id``, ``line``), numbered from 0 within the text.
 
     The first line of each component stays, by ``doc_id`` and position. Lines
-    without a visible character take no part.
+    without a visible character take no part. Lines that share a band are compared
+    with each other; lines that share several bands meet once if they do so in the
+    same company. Only the texts of such lines are shuffled, found with the help of a
+    bit map of ``2 ** filter_bits`` bits.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = whole_texts(docs)
-    lines = (
-        docs.mapInArrow(lambda b: _signed_lines(b, n), "doc_id long, line int, id long, bands array<long>")
+    places = (
+        docs.mapInArrow(_placed, "doc_id long, line int, id long")
         .groupBy("id")
-        .agg(F.min(F.struct("doc_id", "line", "bands")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "line")).alias("first"))
         .select("id", "first.*")
         .checkpoint()
     )
-    same_band = Window.partitionBy("band").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edges = (
-        lines.select("id", F.explode("bands").alias("band"))
-        .select(F.col("id").alias("a"), F.first("id").over(same_band).alias("b"))
-        .where("a <> b")
-    )
-    candidates = connected_components(edges)
-    places = lines.select("id", "doc_id", "line")
-    wanted = places.join(candidates.select(F.col("node").alias("id")), "id", "left_semi")
-    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    links = verified_links(
-        candidates,
-        texts.join(wanted, ["doc_id", "line"]).select("id", "text"),
-        lambda rows: _line_sets(rows, n),
-        threshold,
+    company = Window.partitionBy("band")
+    candidates = (
+        docs.mapInArrow(lambda b: _banded(b, n), "id long, band long")
+        .select("id", F.min("id").over(company).alias("least"), F.max("id").over(company).alias("most"), F.bit_xor("id").over(company).alias("all"))
+        .where("least <> most")
+        .select(F.col("id").alias("node"), F.xxhash64("least", "most", "all").alias("root"))
+        .distinct()
+        .checkpoint()
     )
+    wanted = KeyFilter(candidates.select(F.col("node").alias("key")), filter_bits)
+    texts = docs.mapInArrow(lambda b: _wanted_texts(b, wanted), "id long, text string").groupBy("id").agg(F.min("text").alias("text"))
+    links = verified_links(candidates, texts, lambda rows: _line_sets(rows, n), threshold)
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
     grouped = places.join(groups, "id", "left").groupBy(F.coalesce("root", "id").alias("group"))
     return grouped.agg(F.min(F.struct("doc_id", "line")).alias("first")).select("first.*")
@@ -115,15 +125,24 @@ def dedup_lines(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFram
     stay; null and empty texts stay as they are, as do rows without a
     ``doc_id``. A text whose lines all repeat earlier ones becomes empty.
     """
-    kept = kept_lines(docs, n, threshold).groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
-    joined = docs.drop("n_removed").withColumnRenamed("doc_id", "_id").join(
-        kept.withColumnsRenamed({"doc_id": "_kept_id", "kept": "_kept"}), F.col("_id") == F.col("_kept_id"), "left"
-    )
-    rest = F.when(F.col("_id").isNull() | F.col("text").isNull(), F.struct("text", F.lit(0).alias("n"))).otherwise(
-        F.pandas_udf(_without_repeats, "text string, n int")("text", "_kept")
-    )
-    columns = [F.col("_rest.text").alias("text") if c == "text" else F.col("_id").alias("doc_id") if c == "doc_id" else F.col(c) for c in docs.columns if c != "n_removed"]
-    return joined.withColumn("_rest", rest).select(*columns, F.col("_rest.n").alias("n_removed"))
+    kept = kept_lines(docs, n, threshold).groupBy("doc_id").agg(F.collect_list("line").alias("kept")).checkpoint()
+    visible = whole_texts(docs).mapInArrow(_placed, "doc_id long, line int, id long").groupBy("doc_id").agg(F.count("*").alias("n"))
+    changed = visible.join(kept, "doc_id", "left").where("kept is null or size(kept) < n").select(F.xxhash64("doc_id").alias("key"))
+    passes = KeyFilter(changed, 26)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    rows = rows.withColumn("changes", _among(passes)(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull() & F.col("row.text").isNotNull())
+    rest = F.pandas_udf(_without_repeats, "text string, n int")("row.text", "kept")
+    cut = rows.where("changes").join(kept, "doc_id", "left").select("row", rest.alias("rest"))
+    whole = rows.where("not changes").select("row", F.struct(F.col("row.text").alias("text"), F.lit(0).alias("n")).alias("rest"))
+    columns = [F.col("rest.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"]
+    return whole.unionByName(cut).select(*columns, F.col("rest.n").alias("n_removed"))
+
+
+def _among(keys: KeyFilter) -> Callable[[Column], Column]:
+    def passes(column: pd.Series) -> pd.Series:
+        return pd.Series(keys(column.to_numpy(np.int64).view(np.uint64)))
+
+    return F.pandas_udf(passes, "boolean")
 
 
 def _without_repeats(text: pd.Series, kept: pd.Series) -> pd.DataFrame:
