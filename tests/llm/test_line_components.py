@@ -1,4 +1,4 @@
-"""Repeated lines against comparing every two lines, and the corpus pipeline as a whole."""
+"""Repeated lines against comparing every two lines."""
 
 from __future__ import annotations
 
