@@ -135,7 +135,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 ids = pa.array([file.read(i).tobytes() for i in part], pa.binary())
                 yield pa.RecordBatch.from_pydict({"doc_id": file.doc_ids[a : part.stop].astype(np.int64), "start": start[a : part.stop], "ids": ids})
 
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    # With a number of its own, the short list of files is not joined into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "file").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def token_output(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:

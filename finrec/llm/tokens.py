@@ -24,8 +24,8 @@ class WordTokenizer:
     """Encodes texts word by word and keeps the ids of the words it has met.
 
     Made for tokenizers that never join a word with the space after it, so that
-    a text's ids are those of its pieces, each starting at a single space. A
-    text with a space after other white space is encoded as a whole. The memory
+    a text's ids are those of its pieces, each starting at a single space. Special
+    tokens spelled out in a text get their own ids. A text with a space after other white space is encoded as a whole. The memory
     starts afresh after ``most`` words (about 200 bytes each), which changes
     nothing but the time.
     """
@@ -33,7 +33,6 @@ class WordTokenizer:
     def __init__(self, definition: str, most: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.most = most
         self._forget()
 
