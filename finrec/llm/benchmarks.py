@@ -65,21 +65,21 @@ def _stands_alone(text: str, start: int, end: int) -> bool:
     return not (text[max(0, start - 1) : start + 1].isalnum() and start > 0) and not (text[end - 1 : end + 1].isalnum() and end < len(text))
 
 
-def items_in(text: str, items: tuple[str, ...], edits: float, least_chars: int = 0) -> dict[int, int]:
+def items_in(text: str, items: tuple[str, ...], edits: float) -> dict[int, int]:
     """The items that ``text`` holds within their edit budgets, with their distances.
 
-    Items with fewer than ``least_chars`` characters must be there unchanged, as whole words.
+    Items too short for a single edit must be there unchanged, as whole words.
     """
     found: dict[int, int] = {}
     tried: dict[int, list[int]] = {}
     for end, pieces in _piece_automaton(items, edits).iter(text):
         for i, offset in pieces:
             item, start = items[i], end + 1 - offset
-            if len(item) < least_chars:
-                if text.startswith(item, max(0, start)) and start >= 0 and _stands_alone(text, start, start + len(item)):
+            budget = int(len(item) * edits)
+            if budget == 0:
+                if _stands_alone(text, start, start + len(item)):
                     found[i] = 0
                 continue
-            budget = int(len(item) * edits)
             if found.get(i) == 0 or any(abs(start - s) <= budget for s in tried.get(i, ())):
                 continue
             tried.setdefault(i, []).append(start)
@@ -105,14 +105,14 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list[int],
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, least_chars: int = 40, block_chars: int = 8_000_000
+    docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, block_chars: int = 8_000_000
 ) -> DataFrame:
     """Find the documents that hold an item of ``benchmark``.
 
     An item may differ in up to ``edits`` times its length in characters, after
     lower-casing and joining white space. Returns one row per pair found:
-    ``doc_id``, ``item_id`` and ``distance``. Items with fewer than
-    ``least_chars`` characters count only unchanged and as whole words. Null and
+    ``doc_id``, ``item_id`` and ``distance``. Items that are too short for an
+    edit (under 20 characters by default) count as whole words only. Null and
     blank items, null and empty texts, and rows without an id are passed over;
     other columns are ignored. Items go out to the tasks in blocks of ``block_chars``, with a
     pass over the documents for each, so a large benchmark needs no more memory.
@@ -126,7 +126,7 @@ def benchmark_matches(
                 out = [
                     {"doc_id": doc_id, "item_id": ids[i], "distance": distance}
                     for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts, strict=True)
-                    for i, distance in items_in(plain(text.decode()), items, edits, least_chars).items()
+                    for i, distance in items_in(plain(text.decode()), items, edits).items()
                 ]
                 if out:
                     yield pa.RecordBatch.from_pylist(
