@@ -184,9 +184,9 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         name = F.lit(f"[{kind.upper()}]").alias("name")
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), name))
 
-    cuts = spans.select(F.col("doc_id").alias("_id"), F.array_sort(F.concat(*map(named, [*PATTERNS, "term"]))).alias("_cuts"))
-    joined = docs.join(cuts, docs["doc_id"] == F.col("_id"), "left")
-    text = F.col("text")
+    cuts = spans.select("doc_id", F.array_sort(F.concat(*map(named, [*PATTERNS, "term"]))).alias("cuts"))
+    joined = docs.select(F.struct("*").alias("row"), "doc_id").join(cuts, "doc_id", "left")
+    text = F.col("row.text")
 
     def step(state: Column, cut: Column) -> Column:
         more = F.concat(state["done"], F.substring(text, state["at"] + 1, cut["start"] - state["at"]), cut["name"])
@@ -194,12 +194,12 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.struct(F.when(free, -cut["last"]).otherwise(state["at"]).alias("at"), F.when(free, more).otherwise(state["done"]).alias("done"))
 
     clean = F.aggregate(
-        "_cuts",
+        "cuts",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
         step,
         lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))),
     )
-    return joined.withColumn("text", F.coalesce(clean, text)).select(*docs.columns)
+    return joined.select(*[F.coalesce(clean, text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _named_spans(kind: str) -> Column:
