@@ -144,19 +144,18 @@ def _grow(columns: dict[str, np.ndarray], bad: np.ndarray, longest: int = 3) ->
     return rule
 
 
-def learn_rules(columns: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9, most: int = 12) -> list[Rule]:
+def learn_rules(columns: dict[str, np.ndarray], bad: np.ndarray, growing: np.ndarray, precision: float = 0.9, most: int = 12) -> list[Rule]:
     """Rules for rejection, in order, by sequential covering.
 
-    Two thirds of the examples grow a rule; the last third prunes it from the
-    end and accepts it only if at least ``precision`` of what it covers there is
+    The ``growing`` examples grow a rule; the others prune it from the
+    end and accept it only if at least ``precision`` of what it covers there is
     bad. Covered examples then leave. Ends at the first rule that is not accepted.
     """
     rules: list[Rule] = []
-    fold = np.arange(len(bad)) % 3 < 2
     left = np.ones(len(bad), bool)
-    while len(rules) < most and (left & fold & bad).any() and (left & ~fold & bad).any():
-        grown = _grow({k: v[left & fold] for k, v in columns.items()}, bad[left & fold])
-        test, truth = {k: v[left & ~fold] for k, v in columns.items()}, bad[left & ~fold]
+    while len(rules) < most and (left & growing & bad).any() and (left & ~growing & bad).any():
+        grown = _grow({k: v[left & growing] for k, v in columns.items()}, bad[left & growing])
+        test, truth = {k: v[left & ~growing] for k, v in columns.items()}, bad[left & ~growing]
 
         def worth(rule: Rule, test=test, truth=truth) -> float:
             held = _matches(rule, test, len(truth))
@@ -194,10 +193,12 @@ def apply_rules(docs: DataFrame, labels: DataFrame, rejected: Column, sample_siz
     """
     docs = whole_texts(docs)
     sample = graded_sample(docs, labels, F.when(rejected, 0).otherwise(1), sample_size)
-    stems = telling_stems(sample)
-    measured = text_counts(sample, stems).orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = measured.select("grade", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()]).toArrow()
-    rules = learn_rules({m: rows[m].to_numpy() for m in MEASURES}, rows["grade"].to_numpy() == 0)
+    # A third of the sample only judges what the rest suggests, word beginnings included.
+    sample = sample.withColumn("grows", F.pmod(F.xxhash64("doc_id"), F.lit(3)) < 2)
+    stems = telling_stems(sample.where("grows"))
+    measured = text_counts(sample, stems).orderBy("doc_id")
+    rows = measured.select("grade", "grows", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()]).toArrow()
+    rules = learn_rules({m: rows[m].to_numpy() for m in MEASURES}, rows["grade"].to_numpy() == 0, rows["grows"].to_numpy().astype(bool))
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return (
         text_counts(docs, stems)

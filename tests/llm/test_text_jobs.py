@@ -152,10 +152,10 @@ def test_packing_and_token_files_round_trip(docs, texts, tmp_path):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_ids_equal_whole_text_ids(name):
-    odd = ["", " ", "a  b", " a", "a ", "a\n b", "Don't  stop'll 12 345!?", "É́ ẞ  x", "a  b", "<|endoftext|> x", "\x1c!\x1c !"]
-    own = WordTokenizer(tokenizer_file(name), 5)
+    odd = ["", " ", "a  b", " a", "a ", "a\n b", "Don't  stop'll 12 345!?", "É́ ẞ  x", "a  b", "<|endoftext|> x", "a <|endoftext|> b<|endoftext|>c", "\x1c!\x1c !"]
+    own, plain = WordTokenizer(tokenizer_file(name), 5), Tokenizer.from_str(tokenizer_file(name))
     for text, ids in zip(odd * 2, own.encode(odd, 2) + own.encode(odd, 2), strict=True):
-        assert list(ids) == own.tokenizer.encode(text, add_special_tokens=False).ids + [2], repr(text)
+        assert list(ids) == plain.encode(text, add_special_tokens=False).ids + [2], repr(text)
 
 
 def test_edited_benchmark_items_are_found(spark):
@@ -176,6 +176,20 @@ def test_short_benchmark_items_are_found_as_whole_words(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 0), (3, 2, 0)]
 
 
+def test_items_of_all_lengths_are_found_within_their_edits(spark):
+    """Items of 5 to 60 characters, with up to three characters changed, against a search of every pair."""
+    rng = random.Random(8)
+    items = {n: "".join(rng.choices("abcdefgh", k=n)) for n in range(5, 61)}
+    texts = {}
+    for n, item in items.items():
+        for edits in range(4):
+            at = rng.sample(range(n), edits)
+            texts[10 * n + edits] = "x. " + "".join("#" if i in at else c for i, c in enumerate(item)) + " y"
+    want = {(d, n) for d, t in texts.items() for n, item in items.items() if benchmarks.least_distance(item, t) <= n // 20 and (n >= 20 or item in t.split())}
+    docs, table = (spark.createDataFrame(list(x.items()), f"{name} long, text string") for x, name in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in benchmarks.benchmark_matches(docs, table).collect()} == want
+
+
 def test_least_distance_equals_dynamic_programming():
     rng = random.Random(6)
     for _ in range(200):
@@ -202,7 +216,10 @@ def test_personal_data_and_its_words(spark):
     assert named[2] == [("ip", "10.0.0.30"), ("card", "4111 1111 1111 1111")]
     assert named[3] == [("phone", "+44 20 7946 0958")]
     assert all(not named[i] for i in (4, 5, 6, 7))
-    clean = {r.doc_id: r.text for r in personal_data.sanitise(table, found).collect()}
+    named_alike = table.selectExpr("*", "1 as _id", "2 as _cuts", "3 as cuts", "4 as row")
+    cleaned = personal_data.sanitise(named_alike, found)
+    assert cleaned.columns == named_alike.columns and {(r._id, r._cuts, r.cuts, r.row) for r in cleaned.collect()} == {(1, 2, 3, 4)}
+    clean = {r.doc_id: r.text for r in cleaned.collect()}
     assert clean[1].startswith("Ask kindly [TERM] at [EMAIL] now\n") and clean[4] is None and clean[None] == "x@y.z"
 
 
@@ -241,7 +258,7 @@ def test_rules_are_learned_in_order():
     rng = np.random.default_rng(4)
     a, b = rng.random(3000), rng.random(3000)
     bad = (a > 0.8) | ((b < 0.2) & (a > 0.5))
-    found = rules.learn_rules({"a": a, "b": b}, bad)
+    found = rules.learn_rules({"a": a, "b": b}, bad, np.arange(3000) % 3 < 2)
     caught = np.any([rules._matches(r, {"a": a, "b": b}, 3000) for r in found], axis=0)
     assert np.mean(caught == bad) > 0.97 and len(found) <= 4
 
