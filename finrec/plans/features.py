@@ -333,30 +333,6 @@ def session_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_counts(Sources(spark, base_dir).app_log)
 
 
-def approx_session_counts(spark: SparkSession, base_dir: str, relative_sd: float | None = None) -> DataFrame:
-    """Distinct sessions per customer for very large logs (null counts as one value).
-
-    By default the count is exact in two levels - distinct (customer,
-    session) pairs, then a partial-aggregated count per customer - which is
-    one shuffle of the pairs and never builds a per-customer set, and which
-    keeps every estimate within the required 5%. HyperLogLog++ with
-    ``relative_sd`` is available for logs where a sketch is acceptable; it is
-    not the default because register collisions make it miss small counts
-    (2 sessions read as 1).
-    """
-    log = Sources(spark, base_dir).app_log.where(F.col("customer_id") != "-")
-    if relative_sd is None:
-        counts = session_counts(log).select("customer_id", F.col("n_sessions").cast("double").alias("approx_sessions"))
-    else:
-        counts = log.groupBy("customer_id").agg(
-            (
-                F.approx_count_distinct("session_id", relative_sd)
-                + F.max(F.col("session_id").isNull().cast("int"))
-            ).cast("double").alias("approx_sessions")
-        )
-    return counts.select("customer_id", "approx_sessions", session_bucket(F.round("approx_sessions")).alias("app_sess_cnt"))
-
-
 def page_counts(log: DataFrame, pages: DataFrame) -> DataFrame:
     """Page loads ('PL') per customer and page category; unmatched pages dropped."""
     loads = log.where((F.col("action") == "PL") & (F.col("customer_id") != "-")).select("customer_id", "page_id")

@@ -8,6 +8,8 @@ counted without the log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,15 @@ def active_customers_from(summaries: DataFrame, windows: tuple[int, ...] = (1, 7
     return counts
 
 
-def update_activity(spark: SparkSession, base_dir: str, checkpoint: str, result: str) -> None:
-    """Add the summaries of new log files to ``result``; a batch that is repeated after a stop replaces its own rows."""
+def update_summaries(
+    spark: SparkSession, base_dir: str, summarise: Callable[[DataFrame], DataFrame], checkpoint: str, result: str
+) -> None:
+    """Add what ``summarise`` makes of new app log files to ``result``; a batch that is repeated after a stop replaces its own rows."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        day_summaries(batch).write.mode("overwrite").parquet(f"{result}/batch={number}")
+        summarise(batch).write.mode("overwrite").parquet(f"{result}/batch={number}")
 
-    stream = stream_source(spark, base_dir, "app_log").select("customer_id", "logged_at")
+    stream = stream_source(spark, base_dir, "app_log").select("customer_id", "session_id", "logged_at")
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -51,7 +55,7 @@ def app_active_customers(spark: SparkSession, base_dir: str, checkpoint: str | N
     """Customers using the app per day, and in the 7 and 30 days that end with it."""
     default_checkpoint, default_result = stream_paths(spark, base_dir, "app_active_customers")
     result = result or default_result
-    update_activity(spark, base_dir, checkpoint or default_checkpoint, result)
+    update_summaries(spark, base_dir, day_summaries, checkpoint or default_checkpoint, result)
     if not path_exists(spark, result):
         return active_customers_from(spark.createDataFrame([], SUMMARY))
     return active_customers_from(spark.read.schema(SUMMARY).parquet(result))

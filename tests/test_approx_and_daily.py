@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from finrec.plans import daily, features, holdings, propensity
 from finrec.sources.storage import partition_path, table_root
+from finrec.streaming import sessions
 
 
 def test_approx_sessions_within_five_percent(spark, sf001):
     exact = {r.customer_id: (r.n_sessions, r.app_sess_cnt) for r in features.session_buckets(spark, sf001).collect()}
-    approx = {r.customer_id: (r.approx_sessions, r.app_sess_cnt) for r in features.approx_session_counts(spark, sf001).collect()}
+    approx = {r.customer_id: (r.approx_sessions, r.app_sess_cnt) for r in sessions.approx_session_counts(spark, sf001).collect()}
     assert set(approx) == set(exact)
     for customer, (estimate, bucket) in approx.items():
         n, exact_bucket = exact[customer]
