@@ -10,6 +10,7 @@ probabilities and compared between groups.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from finrec.config import ALL_GROUP_CODES, FEATURE_COLUMNS
 from finrec.operators.relational import first_per_key, seeded_key
 from finrec.plans.periods import membership_periods
+from finrec.plans.propensity import ROWS_PER_TASK
 from finrec.sources.storage import dataset_root
 from finrec.sources.tables import table_path
 
@@ -96,7 +98,7 @@ def fit_join_models(customers: DataFrame, folder: str, test_share: float = 0.2,
         border = min(test_share, *last)
         model = LogisticRegression(
             featuresCol="inputs", regParam=penalty, maxIter=50, probabilityCol=f"probability_{group}", rawPredictionCol=f"raw_{group}", predictionCol=f"joins_{group}"
-        ).fit(cases(group).where(F.col("key") >= border))
+        ).fit(cases(group).where(F.col("key") >= border).coalesce(math.ceil(n / ROWS_PER_TASK)))
         model.save(f"{folder}/{group}")
         held_out = model.transform(cases(group).where(F.col("key") < border))
         score = vector_to_array(f"probability_{group}")[1]
