@@ -35,7 +35,7 @@ from finrec.config import (
 )
 from finrec.functions.dates import audit_columns, audit_values, parse_day
 from finrec.plans.features import CUSTOMER_FEATURES_SQL, FEATURE_TABLE, build_features, read_features
-from finrec.plans.popularity import qualifying_rows
+from finrec.plans.popularity import qualifying_rows, signup_days
 from finrec.sources.storage import extract_root, read_snapshot, snapshot_is_of, table_root, write_snapshot
 from finrec.sources.tables import Sources
 
@@ -353,7 +353,7 @@ def segment_signups(accounts: DataFrame) -> DataFrame:
 
 def top_products_of(signups: DataFrame, segments: DataFrame) -> DataFrame:
     """Sign-ups per (segment, product), ranked within the segment, with the product's first date."""
-    first = signups.groupBy("product_name").agg(F.min("opened_on").alias("first_date"))
+    first = signup_days(signups).groupBy("product_name").agg(F.min("opened_on").alias("first_date"))
     counts = signups.join(segments.select("customer_id", "segment"), "customer_id").groupBy("segment", "product_name").agg(
         F.count(F.lit(1)).alias("signups")
     )
