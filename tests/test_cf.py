@@ -173,3 +173,13 @@ def test_catalog_takes_support_thresholds_and_aliases(spark, sf0001):
     renamed = cf.product_catalog(spark, sf0001, aliases=dict.fromkeys(every, "one"), min_support=support)
     assert found.count() > cf.product_catalog(spark, sf0001).count()
     assert "one" in {r["institution_id"] for r in renamed.collect()}
+
+
+def test_candidates_of_many_holdings_are_found_in_many_tasks(spark, four_customers, monkeypatch):
+    ratings = cf.ratings_from_holdings(four_customers)
+    neighbors = cf.neighbors_from_similarity(cf.similarity_from_ratings(ratings))
+    want = sorted(cf.candidates_from(ratings, neighbors).collect())
+    monkeypatch.setattr(cf, "HOLDINGS_PER_TASK", 0.1)
+    candidates = cf.candidates_from(ratings, neighbors)
+    assert candidates.rdd.getNumPartitions() == 10 * ratings.count()
+    assert sorted(candidates.collect()) == want
