@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _SPACE_AFTER_BLANK = re.compile(r"\s ")
+_LETTERS = "".join(chr(i) for i in range(0x100) if chr(i).isalpha() and chr(i) not in "ªº")
+#: Words of plain letters with a sign after them, on one or several lines, and what they consist of.
+_PLAIN = re.compile(f" ?[{_LETTERS}]+[.,;:!?]?(?:\n[{_LETTERS}]+[.,;:!?]?)*")
+_PARTS = re.compile(f" ?[{_LETTERS}]+|[.,;:!?\n]")
+_SAMPLE = " and, Ünder. ab;\nthere: É! so?\nWith"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,26 +33,54 @@ class WordTokenizer:
     a text's ids are those of its pieces, each starting at a single space. Special
     tokens spelled out in a text get their own ids. A text with a space after other white space is encoded as a whole. The memory
     starts afresh after ``most`` words (about 200 bytes each), which changes
-    nothing but the time.
+    nothing but the time. Where the tokenizer never cuts a run of letters before its model
+    sees it, new words of plain letters go straight to the model, in half the time or less.
     """
 
     def __init__(self, definition: str, most: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.most = most
+        self.model = self.tokenizer.model
+        self.forms = self._letter_forms()
+        self.signs = {c: self._encoded([c])[0] for c in ".,;:!?\n"}
+        if self.forms and any(self._plain_ids(w) != self._encoded([w])[0] for w in (_SAMPLE[:4], *re.split("(?= )", _SAMPLE)) if w):
+            self.forms = {}
         self._forget()
 
+    def _letter_forms(self) -> dict[int, str]:
+        """How the model gets to see a space before a word, and each letter; empty if words may be cut before that."""
+        if any(_PARTS.search(t.content) and _PLAIN.fullmatch(f"a{t.content.strip()}") for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        forms = {}
+        for text in [" a", *(f"a{c}a" for c in _LETTERS)]:
+            seen = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(seen) if self.tokenizer.pre_tokenizer else []
+            if len(parts) != 1:
+                return {}
+            forms[ord(text[-2])] = parts[0][0][:-1] if text == " a" else parts[0][0][1:-1]
+        return forms
+
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _plain_ids(self, word: str) -> list[int]:
+        signs, forms, tokenize = self.signs, self.forms, self.model.tokenize
+        return [i for p in _PARTS.findall(word) for i in (signs[p] if p in signs else [t.id for t in tokenize(p.translate(forms))])]
+
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.end = np.zeros(1, np.int64)
 
     def _places(self, pieces: list[str]) -> np.ndarray:
-        new = [p for p in dict.fromkeys(pieces) if p not in self.place]
+        new = list(dict.fromkeys(p for p in pieces if p not in self.place))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            plain = [bool(self.forms and _PLAIN.fullmatch(p)) for p in new]
+            others = iter(self._encoded([p for p, short in zip(new, plain, strict=True) if not short]))
+            found = [self._plain_ids(p) if short else next(others) for p, short in zip(new, plain, strict=True)]
             self.place.update(zip(new, range(len(self.end) - 1, len(self.end) - 1 + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.end = np.concatenate([self.end, self.end[-1] + np.cumsum([len(ids) for ids in found])])
         return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
 
@@ -58,7 +92,7 @@ class WordTokenizer:
         pieces = pc.split_pattern(pa.array([t if p else "" for t, p in zip(texts, plain, strict=True)], pa.large_string()), " ")
         first = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
+        known = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         codes = coded.indices.to_numpy()
         places = self._places([" " + word for word in known])[codes]
         places[first[:-1]] = self._places([known[i] for i in codes[first[:-1]]])

@@ -158,6 +158,30 @@ def test_word_by_word_ids_equal_whole_text_ids(name):
         assert list(ids) == plain.encode(text, add_special_tokens=False).ids + [2], repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_of_plain_letters_go_straight_to_the_model(name):
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode_batch_fast(self, words, **more):
+            self.seen += words
+            return self.tokenizer.encode_batch_fast(words, **more)
+
+    text = "Größe thanre, edble\nErhand; it's naïve. a1 ÀÉ! x\ny.\nZ"
+    own, plain = WordTokenizer(tokenizer_file(name), 100), Tokenizer.from_str(tokenizer_file(name))
+    own.tokenizer = Watched(plain)
+    assert own.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert set(own.tokenizer.seen) == {" it's", " a1"}
+
+
+def test_words_are_whole_where_a_token_was_added_inside_them():
+    plain = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
+    plain.add_tokens(["anre"])
+    text = "thanre anre, edble"
+    assert WordTokenizer(plain.to_str(), 100).encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = " ".join(prose(4, 40))
     edited = item[:50] + "#" + item[52:120] + item[121:]
